@@ -1,0 +1,10 @@
+-- include: landing
+-- include: doc
+-- include: item
+-- include: status
+-- include: snapshot
+-- include: flat
+-- include: chart
+WITH counts AS (SELECT artist_name, count(*) AS c FROM chart WHERE artist_name IS NOT NULL GROUP BY 1)
+SELECT artist_name, CAST(c AS DOUBLE) AS est_count FROM counts
+WHERE c >= 0.01 * (SELECT sum(c) FROM counts)

@@ -57,4 +57,5 @@ DIMENSION_SCHEMA = T.StructType(
 )
 
 STAGING_DDL = ", ".join(f"{name} VARCHAR({width})" for name, width in STAGING_WIDTHS)
+STAGING_TEXT_DDL = ", ".join(f"{name} STRING" for name, _ in STAGING_WIDTHS)
 DIMENSION_DDL = STAGING_DDL + ", updated_at TIMESTAMP_NTZ, created_at TIMESTAMP_NTZ"

@@ -15,6 +15,6 @@ SELECT k.track_id,
             WHEN c.c1 + c.c2 + c.c3 + c.c4 + c.c5 = 0 THEN 'unchanged' ELSE 'changed' END AS change,
        CASE WHEN coalesce(c.c1 + c.c2 + c.c3 + c.c4 + c.c5, 0) = 0 THEN CAST([] AS VARCHAR[])
             ELSE list_filter(['track_name', 'artist_name', 'album_name', 'album_release_date', 'album_popularity'],
-                             (x, i) -> [c.c1, c.c2, c.c3, c.c4, c.c5][i] = 1) END AS changed_columns,
+                             lambda x, i: [c.c1, c.c2, c.c3, c.c4, c.c5][i] = 1) END AS changed_columns,
        (SELECT count(*) FROM track_dim d WHERE d.track_id = k.track_id) AS n_stored
 FROM keys k LEFT JOIN cmp c USING (track_id)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chartflow.operators import fetches, landings as L, movement, quality, summary
 from chartflow.operators.merge import dim_change_audit, merge_matched, merge_not_matched, merge_upsert
-from chartflow.operators.report import render_html_reports as render_reports
+from chartflow.operators.report import render_snapshot_reports
 from chartflow.plans import history, loads
 from chartflow.schemas import BUSINESS_COLUMNS, CHART_COLUMNS, DIMENSION_COLUMNS, ORIGIN_COLUMNS
 from chartflow.session import scratch_path
@@ -44,9 +44,9 @@ def chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.snapshot_chart_rows(inspected(spark, data_dir))
 
 
-def snaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every playlist-day snapshot (including empty charts)."""
-    return L.snapshots(inspected(spark, data_dir))
+def snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per playlist-day snapshot with its chart array (empty charts included)."""
+    return L.snapshot_landings(L.landing_records(inspected(spark, data_dir)))
 
 
 def staged_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,23 +225,19 @@ def approx_popularity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 # --- chart movement ------------------------------------------------------------
 
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    ins = inspected(spark, data_dir)
-    return movement.position_changes(L.snapshot_chart_rows(ins), L.snapshots(ins))
+    return movement.position_changes(snapshot_rows(spark, data_dir))
 
 
 def chart_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    ins = inspected(spark, data_dir)
-    return movement.chart_dropouts(L.snapshot_chart_rows(ins), L.snapshots(ins))
+    return movement.chart_dropouts(snapshot_rows(spark, data_dir))
 
 
 def snapshot_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    ins = inspected(spark, data_dir)
-    return movement.snapshot_turnover(L.snapshot_chart_rows(ins), L.snapshots(ins))
+    return movement.snapshot_turnover(snapshot_rows(spark, data_dir))
 
 
 def track_chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    ins = inspected(spark, data_dir)
-    return movement.track_chart_runs(L.snapshot_chart_rows(ins), L.snapshots(ins))
+    return movement.track_chart_runs(snapshot_rows(spark, data_dir))
 
 
 def track_peak_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,21 +259,18 @@ def popularity_trend_per_track(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports -------------------------------------------------------------------
 
 def render_html_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    ins = inspected(spark, data_dir)
-    rows = quality.require_columns(L.snapshot_chart_rows(ins), ["artist_name"])
-    counts = summary.count_by_artist(rows, by=summary.SNAPSHOT_KEY)
-    return render_reports(counts, L.snapshots(ins))
+    snaps = snapshot_rows(spark, data_dir)
+    quality.require_columns(L.explode_snapshots(snaps), ["artist_name"])
+    return render_snapshot_reports(snaps)
 
 
 def daily_artist_report(spark: SparkSession, data_dir: str, day: dt.date = REPORT_DAY) -> DataFrame:
     landings = read_landings(spark, data_dir).where(F.col("snapshot_date") == F.lit(day))
-    ins = L.inspect_landings(landings)
-    rows = quality.require_columns(L.snapshot_chart_rows(ins), ["artist_name"])
-    counts = summary.count_by_artist(rows, by=summary.SNAPSHOT_KEY)
-    reports = render_reports(counts, L.snapshots(ins))
+    snaps = L.snapshot_landings(L.landing_records(L.inspect_landings(landings)))
+    quality.require_columns(L.explode_snapshots(snaps), ["artist_name"])
     path = scratch_path(spark, "reports")
-    reports.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "snapshot_date").parquet(path)
+    (render_snapshot_reports(snaps).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("snapshot_date").parquet(path))
     return spark.read.parquet(path).select("snapshot_date", "playlist_id", "subject", "html")
 
 

@@ -12,7 +12,7 @@ except where a body itself is part of the output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartflow.functions.json import (
@@ -162,20 +162,6 @@ def snapshot_winners(status: DataFrame) -> DataFrame:
                     F.col("_w.landed_at").alias("landed_at")))
 
 
-def snapshot_chart_rows(inspected: DataFrame, key_length: int | None = 5) -> DataFrame:
-    """Chart rows of the snapshot landings only: one landing per playlist and day.
-
-    The winners come from a small aggregate of landing metadata; the chart
-    rows of all valid landings are semi-joined to them on ``doc_id`` (a key
-    without skew; adaptive execution broadcasts the winners when their
-    measured size allows), then replayed copies are dropped on
-    ``(doc_id, item_pos)``.
-    """
-    winners = snapshot_winners(landing_status(inspected)).select("doc_id")
-    rows = _chart_rows(inspected, key_length).join(winners, "doc_id", "left_semi")
-    return rows.dropDuplicates(["doc_id", "item_pos"])
-
-
 RECORD_ITEM_FIELDS = ["full_track_id", "track_name", "artist_name", "album_name",
                       "album_release_date", "album_popularity"]
 
@@ -195,23 +181,48 @@ def landing_records(inspected: DataFrame) -> DataFrame:
     )
 
 
-def records_snapshot_chart(records: DataFrame, key_length: int | None = 5) -> DataFrame:
-    """Snapshot chart rows computed from stored landing records."""
-    winners = snapshot_winners(records).select("doc_id")
-    exploded = records.join(winners, "doc_id", "left_semi").select(
+def snapshot_landings(records: DataFrame) -> DataFrame:
+    """One row per (playlist, day) snapshot: the winning landing and its chart.
+
+    The winner is the valid landing with the latest ``landed_at``, ties to
+    the larger ``doc_id``, found with ``max`` over a struct led by those two
+    fields and carrying the flattened chart. Partial aggregation keeps one
+    candidate per snapshot per task, so a playlist fetched many times a day
+    neither skews a partition nor ships every fetch; documents are parsed
+    once, and replayed copies need no separate deduplication.
+    """
+    best = F.max(F.when(F.col("valid"), F.struct("landed_at", "doc_id", "chart")))
+    return (records.groupBy("playlist_id", "snapshot_date").agg(best.alias("_w"))
+            .where(F.col("_w").isNotNull())
+            .select("playlist_id", "snapshot_date", F.col("_w.doc_id").alias("doc_id"),
+                    F.col("_w.landed_at").alias("landed_at"), F.col("_w.chart").alias("chart")))
+
+
+def explode_snapshots(snapshot_rows: DataFrame, key_length: int | None = 5) -> DataFrame:
+    """Chart rows (one per item, in order) of snapshot landings."""
+    exploded = snapshot_rows.select(
         "doc_id", "snapshot_date", "playlist_id", F.posexplode("chart").alias("_pos", "_item"))
-    rows = exploded.select(
+    return exploded.select(
         "doc_id", "snapshot_date", "playlist_id", (F.col("_pos") + 1).cast("int").alias("item_pos"),
         F.col("_item.full_track_id").alias("full_track_id"),
         short_track_id(F.col("_item.full_track_id"), key_length).alias("track_id"),
         *[F.col(f"_item.{f}").alias(f) for f in RECORD_ITEM_FIELDS[1:]],
     )
-    return rows.dropDuplicates(["doc_id", "item_pos"])
+
+
+def snapshot_chart_rows(inspected: DataFrame, key_length: int | None = 5) -> DataFrame:
+    """Chart rows of the snapshot landings only: one landing per playlist and day."""
+    return explode_snapshots(snapshot_landings(landing_records(inspected)), key_length)
+
+
+def records_snapshot_chart(records: DataFrame, key_length: int | None = 5) -> DataFrame:
+    """Snapshot chart rows computed from stored landing records."""
+    return explode_snapshots(snapshot_landings(records), key_length)
 
 
 def snapshots(inspected: DataFrame) -> DataFrame:
     """Every (playlist, day) snapshot with its landing, including empty charts."""
-    return snapshot_winners(landing_status(inspected))
+    return snapshot_landings(landing_records(inspected)).drop("chart")
 
 
 def latest_landing_per_snapshot(inspected: DataFrame) -> DataFrame:
@@ -234,13 +245,3 @@ def latest_landing_per_snapshot(inspected: DataFrame) -> DataFrame:
         F.col("_w.landed_at").cast("timestamp_ntz").alias("landed_at"),
         F.coalesce(F.col("_hmin") == F.col("_hmax"), F.lit(True)).alias("identical_bodies"),
     )
-
-
-def first_position(chart: DataFrame) -> DataFrame:
-    """One row per (playlist, day, track): the track's smallest position in the snapshot."""
-    return chart.groupBy("playlist_id", "snapshot_date", "full_track_id").agg(F.min("item_pos").alias("pos"))
-
-
-def numbered(df: DataFrame, partition: list[str], order: list) -> DataFrame:
-    """Row numbers within partitions; a helper for winner picks."""
-    return df.withColumn("_rn", F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))

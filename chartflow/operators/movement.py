@@ -1,11 +1,16 @@
 """How tracks move between a playlist's consecutive snapshots.
 
-A track is its full id; its position in a snapshot is its smallest item_pos
-there. The list of snapshots comes from the snapshot landings (so empty
-charts count as snapshots), and each one is linked to the same playlist's
-previous snapshot with a window over that playlist's few hundred snapshots.
-Track-level work is done with equi-joins and aggregates on
-(playlist, day, track), a key that no hot playlist can skew.
+Input: snapshot rows (``snapshot_landings``: one row per playlist and day
+with its chart array, empty charts included). A track is its full id and its
+position in a snapshot is its first (smallest) ``item_pos`` there.
+
+Plan shape: a window over each playlist's snapshots (a few hundred rows per
+playlist, whatever the data size) numbers them and links each to its
+neighbours; each snapshot's distinct tracks and first positions are taken
+from its own chart array (no shuffle); a second window per (playlist, track)
+compares consecutive appearances. Consecutive snapshots are then found by
+comparing snapshot ordinals, so no self-join, union or pair emission is
+needed, and everything derives from a single scan of the documents.
 """
 
 from __future__ import annotations
@@ -14,95 +19,108 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def positions(chart: DataFrame) -> DataFrame:
-    """One row per (playlist, day, track) with the track's smallest position."""
-    return chart.groupBy("playlist_id", "snapshot_date", "full_track_id").agg(
-        F.min("item_pos").cast("int").alias("pos"))
-
-
-def snapshot_sequence(snaps: DataFrame) -> DataFrame:
-    """Each snapshot with its playlist's previous snapshot date and its ordinal."""
+def snapshot_sequence(snapshot_rows: DataFrame) -> DataFrame:
+    """Snapshot rows with ordinal, previous and next snapshot date of the same playlist."""
     w = Window.partitionBy("playlist_id").orderBy("snapshot_date")
-    return snaps.select("playlist_id", "snapshot_date").distinct().select(
-        "playlist_id", "snapshot_date",
+    return snapshot_rows.select(
+        "playlist_id", "snapshot_date", "chart",
         F.lag("snapshot_date").over(w).alias("prev_date"),
+        F.lead("snapshot_date").over(w).alias("next_date"),
         F.row_number().over(w).alias("snap_idx"),
     )
 
 
-def position_changes(chart: DataFrame, snaps: DataFrame) -> DataFrame:
+def distinct_positions(chart: F.Column) -> F.Column:
+    """Distinct track ids of one chart array with their first 1-based positions."""
+    ids = F.transform(chart, lambda x: x["full_track_id"])
+    return F.transform(F.array_distinct(ids), lambda t: F.struct(
+        t.alias("full_track_id"), F.array_position(ids, t).cast("int").alias("pos")))
+
+
+def appearances(snapshot_rows: DataFrame) -> DataFrame:
+    """One row per (playlist, snapshot, track), with the track's neighbouring appearances."""
+    seq = snapshot_sequence(snapshot_rows)
+    rows = seq.select("playlist_id", "snapshot_date", "prev_date", "next_date", "snap_idx",
+                      F.explode(distinct_positions(F.col("chart"))).alias("_t"))
+    w = Window.partitionBy("playlist_id", "full_track_id").orderBy("snap_idx")
+    return rows.select(
+        "playlist_id", "snapshot_date", "prev_date", "next_date", "snap_idx",
+        F.col("_t.full_track_id").alias("full_track_id"), F.col("_t.pos").alias("pos"),
+    ).select(
+        "*",
+        F.lag("snap_idx").over(w).alias("_prev_idx"), F.lag("pos").over(w).alias("_prev_pos"),
+        F.lead("snap_idx").over(w).alias("_next_idx"),
+    )
+
+
+def position_changes(snapshot_rows: DataFrame) -> DataFrame:
     """Position of every charted track and its move since the previous snapshot."""
-    seq = snapshot_sequence(snaps)
-    cur = positions(chart).join(seq, ["playlist_id", "snapshot_date"])
-    prev = positions(chart).select(
-        "playlist_id", F.col("snapshot_date").alias("prev_date"), "full_track_id",
-        F.col("pos").alias("prev_pos"))
-    joined = cur.join(prev, ["playlist_id", "prev_date", "full_track_id"], "left")
-    movement = (F.when(F.col("prev_pos").isNull(), F.lit("new"))
-                .when(F.col("pos") < F.col("prev_pos"), F.lit("up"))
-                .when(F.col("pos") > F.col("prev_pos"), F.lit("down"))
+    a = appearances(snapshot_rows)
+    prev_pos = F.when(F.col("_prev_idx") == F.col("snap_idx") - 1, F.col("_prev_pos"))
+    movement = (F.when(prev_pos.isNull(), F.lit("new"))
+                .when(F.col("pos") < prev_pos, F.lit("up"))
+                .when(F.col("pos") > prev_pos, F.lit("down"))
                 .otherwise(F.lit("same")))
-    return joined.select(
-        "playlist_id", "snapshot_date", "full_track_id", "pos", "prev_pos",
-        movement.alias("movement"),
-        (F.col("prev_pos") - F.col("pos")).cast("int").alias("delta"))
+    return a.select("playlist_id", "snapshot_date", "full_track_id", "pos",
+                    prev_pos.cast("int").alias("prev_pos"), movement.alias("movement"),
+                    (prev_pos - F.col("pos")).cast("int").alias("delta"))
+
+
+def _dropped() -> F.Column:
+    # The playlist has a next snapshot and the track is not in it.
+    return F.col("next_date").isNotNull() & (
+        F.col("_next_idx").isNull() | (F.col("_next_idx") != F.col("snap_idx") + 1))
 
 
-def chart_dropouts(chart: DataFrame, snaps: DataFrame) -> DataFrame:
+def chart_dropouts(snapshot_rows: DataFrame) -> DataFrame:
     """Tracks of each previous snapshot that are missing from the next one."""
-    seq = snapshot_sequence(snaps).where(F.col("prev_date").isNotNull())
-    pos = positions(chart)
-    carried = pos.select(
-        "playlist_id", F.col("snapshot_date").alias("prev_date"), "full_track_id",
-        F.col("pos").alias("last_pos")).join(seq.select("playlist_id", "prev_date", "snapshot_date"),
-                                             ["playlist_id", "prev_date"])
-    gone = carried.join(pos.select("playlist_id", "snapshot_date", "full_track_id"),
-                        ["playlist_id", "snapshot_date", "full_track_id"], "left_anti")
-    return gone.select("playlist_id", "snapshot_date", "full_track_id", "last_pos", "prev_date")
-
-
-def snapshot_turnover(chart: DataFrame, snaps: DataFrame) -> DataFrame:
-    """Entries, exits and Jaccard overlap of each snapshot against its previous one.
+    a = appearances(snapshot_rows)
+    return a.where(_dropped()).select(
+        "playlist_id", F.col("next_date").alias("snapshot_date"), "full_track_id",
+        F.col("pos").alias("last_pos"), F.col("snapshot_date").alias("prev_date"))
 
-    The two track sets are tagged and unioned, then aggregated twice; no
-    full outer join is needed.
-    """
-    seq = snapshot_sequence(snaps).where(F.col("prev_date").isNotNull())
-    tracks = positions(chart).select("playlist_id", "snapshot_date", "full_track_id")
-    now = tracks.select("playlist_id", "snapshot_date", "full_track_id",
-                        F.lit(1).alias("in_now"), F.lit(0).alias("in_prev"))
-    before = (tracks.withColumnRenamed("snapshot_date", "prev_date")
-              .join(seq.select("playlist_id", "prev_date", "snapshot_date"), ["playlist_id", "prev_date"])
-              .select("playlist_id", "snapshot_date", "full_track_id",
-                      F.lit(0).alias("in_now"), F.lit(1).alias("in_prev")))
-    per_track = now.unionByName(before).groupBy("playlist_id", "snapshot_date", "full_track_id").agg(
-        F.max("in_now").alias("in_now"), F.max("in_prev").alias("in_prev"))
-    per_snap = per_track.groupBy("playlist_id", "snapshot_date").agg(
-        F.sum("in_now").alias("n_tracks"),
-        F.sum(F.col("in_now") * (1 - F.col("in_prev"))).alias("n_new"),
-        F.sum(F.col("in_prev") * (1 - F.col("in_now"))).alias("n_gone"),
-        F.sum(F.col("in_now") * F.col("in_prev")).alias("n_shared"),
-        F.count(F.lit(1)).alias("n_union"),
-    )
-    out = seq.join(per_snap, ["playlist_id", "snapshot_date"], "left")
-    zero = F.lit(0).cast("bigint")
-    return out.select(
-        "playlist_id", "snapshot_date", "prev_date",
-        F.coalesce(F.col("n_tracks").cast("bigint"), zero).alias("n_tracks"),
-        F.coalesce(F.col("n_new").cast("bigint"), zero).alias("n_new"),
-        F.coalesce(F.col("n_gone").cast("bigint"), zero).alias("n_gone"),
-        F.when(F.coalesce(F.col("n_union"), zero) == 0, F.lit(1.0))
-        .otherwise(F.col("n_shared") / F.col("n_union")).alias("jaccard"),
-    )
 
+def snapshot_turnover(snapshot_rows: DataFrame) -> DataFrame:
+    """Entries, exits and Jaccard overlap of each snapshot against its previous one.
 
-def track_chart_runs(chart: DataFrame, snaps: DataFrame) -> DataFrame:
+    Each appearance counts towards its own snapshot (present, new or not) and,
+    when the track drops out, towards the next snapshot's exits; one
+    aggregate then gives every snapshot's figures. Snapshots without tracks
+    contribute an all-zero row so they are still reported.
+    """
+    seq = snapshot_sequence(snapshot_rows)
+    empty = seq.where(F.size("chart") == 0).select(
+        "playlist_id", F.col("snapshot_date").alias("_day"), F.col("prev_date").alias("_prev"),
+        F.lit(0).alias("_now"), F.lit(0).alias("_new"), F.lit(0).alias("_gone"))
+    a = appearances(snapshot_rows)
+    is_new = F.when((F.col("_prev_idx") == F.col("snap_idx") - 1), 0).otherwise(1)
+    own = F.struct(F.col("snapshot_date").alias("_day"), F.col("prev_date").alias("_prev"),
+                   F.lit(1).alias("_now"), is_new.alias("_new"), F.lit(0).alias("_gone"))
+    gone = F.struct(F.col("next_date").alias("_day"), F.col("snapshot_date").alias("_prev"),
+                    F.lit(0).alias("_now"), F.lit(0).alias("_new"), F.lit(1).alias("_gone"))
+    parts = a.select("playlist_id", F.explode(F.filter(
+        F.array(own, F.when(_dropped(), gone)), lambda x: x.isNotNull())).alias("_c")).select(
+        "playlist_id", "_c.*")
+    per = parts.unionByName(empty).where(F.col("_prev").isNotNull()).groupBy(
+        "playlist_id", "_day", "_prev").agg(
+        F.sum("_now").cast("bigint").alias("n_tracks"), F.sum("_new").cast("bigint").alias("n_new"),
+        F.sum("_gone").cast("bigint").alias("n_gone"))
+    union = F.col("n_tracks") + F.col("n_gone")
+    shared = F.col("n_tracks") - F.col("n_new")
+    return per.select(
+        "playlist_id", F.col("_day").alias("snapshot_date"), F.col("_prev").alias("prev_date"),
+        "n_tracks", "n_new", "n_gone",
+        F.when(union == 0, F.lit(1.0)).otherwise(shared / union).alias("jaccard"))
+
+
+def track_chart_runs(snapshot_rows: DataFrame) -> DataFrame:
     """Maximal runs of consecutive snapshots of a playlist that contain a track."""
-    seq = snapshot_sequence(snaps).select("playlist_id", "snapshot_date", "snap_idx")
-    pos = positions(chart).join(seq, ["playlist_id", "snapshot_date"])
-    w = Window.partitionBy("playlist_id", "full_track_id").orderBy("snap_idx")
-    grouped = pos.withColumn("_run", F.col("snap_idx") - F.row_number().over(w))
-    return grouped.groupBy("playlist_id", "full_track_id", "_run").agg(
+    a = appearances(snapshot_rows)
+    starts = F.when(F.col("_prev_idx") == F.col("snap_idx") - 1, 0).otherwise(1)
+    w = (Window.partitionBy("playlist_id", "full_track_id").orderBy("snap_idx")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    runs = a.withColumn("_run", F.sum(starts).over(w))
+    return runs.groupBy("playlist_id", "full_track_id", "_run").agg(
         F.min("snapshot_date").alias("run_start"),
         F.max("snapshot_date").alias("run_end"),
         F.count(F.lit(1)).alias("n_snapshots"),
@@ -110,6 +128,12 @@ def track_chart_runs(chart: DataFrame, snaps: DataFrame) -> DataFrame:
     ).drop("_run")
 
 
+def positions(chart: DataFrame) -> DataFrame:
+    """One row per (playlist, day, track) with the track's smallest position, from chart rows."""
+    return chart.groupBy("playlist_id", "snapshot_date", "full_track_id").agg(
+        F.min("item_pos").cast("int").alias("pos"))
+
+
 def track_peak_positions(chart: DataFrame) -> DataFrame:
     """Per playlist and track: first/last day, snapshots, peak position and first peak day."""
     peak = F.min(F.struct("pos", "snapshot_date"))

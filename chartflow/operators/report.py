@@ -45,3 +45,23 @@ def render_html_reports(summary: DataFrame, groups: DataFrame,
     return joined.select(
         *by, F.lit(subject).alias("subject"),
         F.concat(F.lit(HEADER), body, F.lit(FOOTER)).alias("html"))
+
+
+def artist_counts_in_chart(chart: F.Column) -> F.Column:
+    """``array<struct<artist_name, cantidad>>`` of one chart array, ascending by name.
+
+    Counted inside the row, so a snapshot's report needs no shuffle beyond
+    the one that picked the snapshot; the work is bounded by one chart's length.
+    """
+    names = F.array_sort(F.filter(F.transform(chart, lambda x: x["artist_name"]), lambda n: n.isNotNull()))
+    return F.transform(F.array_distinct(names), lambda n: F.struct(
+        n.alias("artist_name"), F.size(F.filter(names, lambda m: m == n)).cast("bigint").alias("cantidad")))
+
+
+def render_snapshot_reports(snapshot_rows: DataFrame, subject: str = REPORT_SUBJECT) -> DataFrame:
+    """One report per snapshot row (``snapshot_landings``), empty charts included."""
+    rows = artist_counts_in_chart(F.col("chart"))
+    body = F.array_join(F.transform(rows, _row_html), "")
+    return snapshot_rows.select(
+        "snapshot_date", "playlist_id", F.lit(subject).alias("subject"),
+        F.concat(F.lit(HEADER), body, F.lit(FOOTER)).alias("html"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chartflow.functions.json import (
     is_json_object, item_fields, parse_body, playlist_items, playlist_tracks, probed_items,
 )
-from chartflow.functions.text import short_track_id
+from chartflow.functions.text import primary_artist, short_track_id
 
 META_COLUMNS = ["doc_id", "playlist_id", "snapshot_date", "landed_at", "status_code"]
 
@@ -133,6 +133,31 @@ def flatten_tracks(inspected: DataFrame, key_length: int | None = 5) -> DataFram
     return _chart_rows(inspected, key_length).dropDuplicates(["doc_id", "item_pos"])
 
 
+def flatten_parsed(docs: DataFrame, key_length: int | None = 5) -> DataFrame:
+    """Chart rows of documents already decoded to the typed ``tracks`` struct.
+
+    For ``parse_playlist_json`` / ``scan_playlist_json`` output: one row per
+    element of ``tracks.items`` in order, with the five-character key and the
+    first credited artist. Decoding to the typed struct cannot tell a missing
+    key from a null, so validation stays with ``inspect_landings``.
+    """
+    exploded = docs.select(
+        *[c for c in ("doc_id", "snapshot_date", "playlist_id") if c in docs.columns],
+        F.posexplode("tracks.items").alias("_pos", "_item"))
+    track = F.col("_item.track")
+    return exploded.select(
+        *[c for c in ("doc_id", "snapshot_date", "playlist_id") if c in docs.columns],
+        (F.col("_pos") + 1).cast("int").alias("item_pos"),
+        track["id"].alias("full_track_id"),
+        short_track_id(track["id"], key_length).alias("track_id"),
+        track["name"].alias("track_name"),
+        primary_artist(track["artists"]).alias("artist_name"),
+        track["album"]["name"].alias("album_name"),
+        track["album"]["release_date"].alias("album_release_date"),
+        track["popularity"].alias("album_popularity"),
+    )
+
+
 def validate_documents(inspected: DataFrame) -> DataFrame:
     """One row per distinct invalid landing with the first reason and bad position."""
     return (inspected.where(~F.col("valid"))
@@ -181,6 +206,13 @@ def landing_records(inspected: DataFrame) -> DataFrame:
     )
 
 
+def quarantined_records(records: DataFrame) -> DataFrame:
+    """Invalid landings of stored records, one per ``doc_id``, with reason and body."""
+    return (records.where(~F.col("valid"))
+            .select(*META_COLUMNS, "reason", "bad_pos", "body")
+            .dropDuplicates(["doc_id"]))
+
+
 def snapshot_landings(records: DataFrame) -> DataFrame:
     """One row per (playlist, day) snapshot: the winning landing and its chart.
 

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartflow.sources.tables import broadcast_if_small
+
 
 def snapshot_sequence(snapshot_rows: DataFrame) -> DataFrame:
     """Snapshot rows with ordinal, previous and next snapshot date of the same playlist."""
@@ -156,13 +158,15 @@ def chart_new_entries(chart: DataFrame) -> DataFrame:
         F.col("_d.n_playlists").alias("n_playlists"), F.col("_d.best_pos").cast("int").alias("best_pos"))
 
 
-def track_reach_per_day(chart: DataFrame, playlists: DataFrame) -> DataFrame:
+def track_reach_per_day(chart: DataFrame, playlists: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
     """Playlists and distinct markets charting each track each day.
 
-    The playlist catalogue is joined on its key; adaptive execution
-    broadcasts it when its measured size is under the broadcast threshold.
+    The playlist catalogue (two narrow columns) is broadcast when its row
+    count, checked first, is at most ``max_broadcast_rows``; otherwise it is
+    a shuffled join, where adaptive skew handling splits a hot playlist.
     """
-    pos = positions(chart).join(playlists.select("playlist_id", "market"), "playlist_id", "left")
+    markets = broadcast_if_small(playlists.select("playlist_id", "market"), max_broadcast_rows)
+    pos = positions(chart).join(markets, "playlist_id", "left")
     return pos.groupBy("snapshot_date", "full_track_id").agg(
         F.count(F.lit(1)).alias("n_playlists"),
         F.count_distinct("market").alias("n_markets"),

@@ -53,10 +53,20 @@ def preview_chart_rows(chart: DataFrame, n: int = 5) -> DataFrame:
 
 
 def top_artists_per_day(chart: DataFrame, k: int = 10) -> DataFrame:
-    """Artists with the most entries each day; ties share a rank and are all kept."""
+    """Artists with the most entries each day; ties share a rank and are all kept.
+
+    ``rnk`` is 1 + the number of artists that day with a larger count. The
+    ranking window runs over the day's distinct count values (a few hundred
+    at most), not over all of the day's artists; the few qualifying count
+    levels are then joined back to the artists.
+    """
     daily = count_by_artist(chart, by=["snapshot_date"])
-    w = Window.partitionBy("snapshot_date").orderBy(F.col("cantidad").desc())
-    return daily.withColumn("rnk", F.rank().over(w).cast("int")).where(F.col("rnk") <= k)
+    levels = daily.groupBy("snapshot_date", "cantidad").agg(F.count(F.lit(1)).alias("_n"))
+    above = (Window.partitionBy("snapshot_date").orderBy(F.col("cantidad").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    ranked = levels.withColumn("rnk", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int"))
+    kept = ranked.where(F.col("rnk") <= k).select("snapshot_date", "cantidad", "rnk")
+    return daily.join(kept, ["snapshot_date", "cantidad"]).select("snapshot_date", "artist_name", "cantidad", "rnk")
 
 
 def artist_footprint(chart: DataFrame) -> DataFrame:

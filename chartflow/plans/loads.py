@@ -70,9 +70,9 @@ def daily_load(spark: SparkSession, landings: DataFrame, dim: DataFrame, day, db
     dimension is published as a version behind the view ``db.dimension``.
     """
     day = as_date(day)
-    inspected = L.inspect_landings(landings.where(F.col("snapshot_date") == F.lit(day)))
-    write_quarantine(L.quarantined_documents(inspected), f"{quarantine}/documents")
-    chart = L.snapshot_chart_rows(inspected)
+    records = parsed_records(landings.where(F.col("snapshot_date") == F.lit(day)))
+    write_quarantine(L.quarantined_records(records), f"{quarantine}/documents")
+    chart = L.records_snapshot_chart(records)
     summary = count_by_artist(require_columns(chart, ["artist_name"]), by=["snapshot_date", "playlist_id"])
     accepted, rejects = accepted_rows(chart)
     write_quarantine(rejects, f"{quarantine}/rows")
@@ -84,6 +84,16 @@ def daily_load(spark: SparkSession, landings: DataFrame, dim: DataFrame, day, db
     return spark.table(f"{db}.{dimension}"), summary
 
 
+def parsed_records(landings: DataFrame) -> DataFrame:
+    """Landing records (status, flattened items, bodies of invalid landings), materialised.
+
+    Documents are parsed once; the quarantine, the snapshot choice and the
+    chart all read the checkpointed records in the shared checkpoint folder.
+    """
+    checkpoint_root(landings.sparkSession)
+    return L.landing_records(L.inspect_landings(landings)).checkpoint()
+
+
 def span_landings(landings: DataFrame, start, end) -> DataFrame:
     return landings.where(F.col("snapshot_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
 
@@ -94,11 +104,8 @@ def write_chart_days(spark: SparkSession, chart: DataFrame, table: str, start, e
     Days present in the rows are replaced by dynamic overwrite; days of the
     span that now have no rows are cleared with a static overwrite.
     """
-    checkpoint_root(spark)
     cols = [c for c in CHART_COLUMNS if c != "snapshot_date"] + ["snapshot_date"]
-    # Materialise once in the shared checkpoint folder: the rows feed the table
-    # write and the list of written days without parsing the documents again.
-    ordered = chart.select(*cols).checkpoint()
+    ordered = chart.select(*cols)
     if not spark.catalog.tableExists(table):
         ordered.where(F.lit(False)).write.partitionBy("snapshot_date").format("parquet").saveAsTable(table)
     ordered.repartition("snapshot_date").write.insertInto(table, overwrite=True)
@@ -116,9 +123,9 @@ def backfill(spark: SparkSession, landings: DataFrame, dim: DataFrame, start, en
              quarantine: str, dimension: str = "dim_tracks", chart_table: str = "chart_rows",
              buckets: int = 8) -> DataFrame:
     """Apply every day of ``[start, end]`` to ``dim`` in one pass; returns the published dimension."""
-    inspected = L.inspect_landings(span_landings(landings, start, end))
-    write_quarantine(L.quarantined_documents(inspected), f"{quarantine}/documents")
-    chart = write_chart_days(spark, L.snapshot_chart_rows(inspected), f"{db}.{chart_table}", start, end)
+    records = parsed_records(span_landings(landings, start, end))
+    write_quarantine(L.quarantined_records(records), f"{quarantine}/documents")
+    chart = write_chart_days(spark, L.records_snapshot_chart(records), f"{db}.{chart_table}", start, end)
     chart = chart.where(F.col("snapshot_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
     new_dim = dimension_from_chart(dim, chart).select(*DIMENSION_COLUMNS)
     catalog.publish_version(new_dim, f"{db}.{dimension}", buckets=buckets)

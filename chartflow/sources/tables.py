@@ -39,3 +39,12 @@ def read_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_table(spark, data_dir, "track_dim")
     return df.select(*[F.col(c).cast("timestamp_ntz").alias(c) if c in ("updated_at", "created_at")
                        else F.col(c) for c in df.columns])
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else unchanged.
+
+    The count of a plain Parquet table is answered from file footers, so the
+    check is cheap; above the bound the join falls back to a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -155,3 +155,13 @@ def test_document_plans_have_no_python_evaluation(spark):
     plan = snaps._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert plan.count("Exchange") <= 1
+
+
+def test_typed_flatten_matches_variant_flatten(spark):
+    df = frame(spark, [landing(1, GOOD)])
+    typed = L.flatten_parsed(L.parse_playlist_documents(df))
+    direct = L.flatten_tracks(L.inspect_landings(df))
+    cols = ["doc_id", "item_pos", "full_track_id", "track_id", "track_name", "artist_name", "album_name",
+            "album_release_date", "album_popularity"]
+    assert sorted(tuple(r) for r in typed.select(*cols).collect()) == sorted(
+        tuple(r) for r in direct.select(*cols).collect())

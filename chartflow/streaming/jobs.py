@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from chartflow.operators import landings as L
 from chartflow.operators.fetches import lateness_days
 from chartflow.operators.summary import count_by_artist
-from chartflow.plans.loads import dimension_from_chart
-from chartflow.schemas import DIMENSION_COLUMNS, LANDING_SCHEMA
+from chartflow.schemas import LANDING_SCHEMA
 from chartflow.sources import catalog
 
 
@@ -48,19 +47,12 @@ def stream_upsert(spark: SparkSession, source: str, base_dim: DataFrame, store:
                   checkpoint: str, view: str, buckets: int = 8, files_per_batch: int = 1) -> DataFrame:
     """Keep the track dimension current as landings arrive; returns the published view.
 
-    After each micro-batch the dimension is recomputed from the base and
-    the landing store and published as a new version behind ``view``, so a
-    crash leaves the last complete version visible and a replay republishes
-    the same content.
+    See ``chartflow.streaming.upsert``: each micro-batch publishes a new
+    version behind ``view``; ``store`` holds the candidate log and versions' state.
     """
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _store_batch(batch, batch_id, store)
-        chart = L.records_snapshot_chart(read_store(spark, store))
-        new_dim = dimension_from_chart(base_dim, chart).select(*DIMENSION_COLUMNS)
-        catalog.publish_version(new_dim, view, buckets=buckets)
-
-    _run(landing_stream(spark, source, files_per_batch).writeStream.foreachBatch(upsert), checkpoint)
-    return spark.table(view)
+    from chartflow.streaming import upsert
+
+    return upsert.stream_upsert(spark, source, base_dim, store, checkpoint, view, buckets, files_per_batch)
 
 
 def stream_artist_counts(spark: SparkSession, source: str, store: str, checkpoint: str,

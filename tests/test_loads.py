@@ -142,3 +142,26 @@ def test_reload_staging_truncates_and_keeps_definition(spark, workspace):
     props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {stg}").collect()}
     assert props["primary_key"] == "track_id" and props["varchar_widths"].startswith("track_id:50")
     assert os.path.isdir(f"{root}/wh")
+
+
+def test_stream_handles_superseded_snapshots_that_drop_tracks(spark, workspace):
+    root, db = workspace
+    d1, d2 = DAYS[0], DAYS[1]
+    at1, at2 = dt.datetime(2024, 1, 1, 8), dt.datetime(2024, 1, 2, 8)
+    landings = [
+        (1, "p1", d1, at1, 200, body([("K1xxx1", "a1", "A", 1), ("K2xxx1", "b1", "B", 1)])),
+        (2, "p1", d2, at2, 200, body([("K1xxx1", "a2", "A", 2), ("K3xxx1", "c2", "C", 2),
+                                      ("AAAAA9", "base", "Z", 2), ("K5xxx1", "e2", "E", 2)])),
+        (3, "p2", d2, at2, 200, body([("K3xxx1", "c-other", "C", 3)])),
+        (4, "p1", d2, at2 + dt.timedelta(hours=4), 200, body([("K3xxx1", "c3", "C", 4)])),
+    ]
+    want = rows(loads.dimension_from_chart(base_dim(spark), loads.L.snapshot_chart_rows(
+        loads.L.inspect_landings(spark.createDataFrame(landings, LANDING_SCHEMA)))))
+    src = f"{root}/src"
+    for row in landings:
+        spark.createDataFrame([row], LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    got = streams.stream_upsert(spark, src, base_dim(spark), f"{root}/store", f"{root}/ck", f"{db}.dim")
+    assert rows(got) == want
+    values = {r.track_id: r.track_name for r in got.collect()}
+    assert values["K1xxx"] == "a1" and values["K3xxx"] == "c3" and values["AAAAA"] == "old"
+    assert "K5xxx" not in values

@@ -35,12 +35,19 @@ def _run(writer, checkpoint: str) -> None:
 
 def _store_batch(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
     records = L.landing_records(L.inspect_landings(batch))
-    records.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+    records.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{store}/batch_id={batch_id}")
     return batch.sparkSession.read.parquet(f"{store}/batch_id={batch_id}")
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).drop("batch_id")
+def read_store(spark: SparkSession, store: str, days: list | None = None) -> DataFrame:
+    """Stored records of every batch, pruned to ``days`` (partition folders) when given."""
+    df = spark.read.option("basePath", store).parquet(store).drop("batch_id")
+    return df if days is None else df.where(F.col("snapshot_date").isin(days))
+
+
+def _days(df: DataFrame) -> list:
+    # The days one micro-batch touches: a handful of dates, bounded by the batch.
+    return [r[0] for r in df.select("snapshot_date").distinct().collect()]
 
 
 def stream_upsert(spark: SparkSession, source: str, base_dim: DataFrame, store: str,
@@ -64,17 +71,17 @@ def stream_artist_counts(spark: SparkSession, source: str, store: str, checkpoin
     the counts of the one it supersedes, and late landings update their own day.
     """
     def recount(batch: DataFrame, batch_id: int) -> None:
-        fresh = _store_batch(batch, batch_id, store)
-        days = fresh.select("snapshot_date").distinct()
-        touched = read_store(spark, store).join(days, "snapshot_date", "left_semi")
+        days = _days(_store_batch(batch, batch_id, store))
+        if not days:
+            return
+        touched = read_store(spark, store, days)
         counts = count_by_artist(L.records_snapshot_chart(touched), by=["snapshot_date", "playlist_id"])
         ordered = counts.select("playlist_id", "artist_name", "cantidad", "snapshot_date")
         if not spark.catalog.tableExists(table):
             ordered.where(F.lit(False)).write.partitionBy("snapshot_date").format("parquet").saveAsTable(table)
         ordered.write.insertInto(table, overwrite=True)
-        written = {r[0] for r in spark.table(table).join(days, "snapshot_date", "left_semi")
-                   .select("snapshot_date").distinct().collect()}
-        counted = {r[0] for r in counts.select("snapshot_date").distinct().collect()}
+        written = set(_days(spark.table(table).where(F.col("snapshot_date").isin(days))))
+        counted = set(_days(counts))
         stale = [d.isoformat() for d in written - counted]
         if stale:
             catalog.clear_partitions(spark, table, "snapshot_date", stale)
@@ -106,11 +113,13 @@ def stream_late_landing_alerts(spark: SparkSession, source: str, store: str, ale
     """
     def flag(batch: DataFrame, batch_id: int) -> None:
         meta = batch.select("doc_id", "playlist_id", "snapshot_date", "landed_at").dropDuplicates(["doc_id"])
-        meta.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+        meta.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{store}/batch_id={batch_id}")
         fresh = spark.read.parquet(f"{store}/batch_id={batch_id}")
         late = fresh.withColumn("lateness_days", lateness_days()).where(F.col("lateness_days") >= 1)
-        first = (spark.read.parquet(store).join(late.select("playlist_id", "snapshot_date").distinct(),
-                                                ["playlist_id", "snapshot_date"], "left_semi")
+        days = _days(late)
+        stored = read_store(spark, store, days)
+        first = (stored.join(late.select("playlist_id", "snapshot_date").distinct(),
+                             ["playlist_id", "snapshot_date"], "left_semi")
                  .groupBy("playlist_id", "snapshot_date").agg(F.min("landed_at").alias("_first")))
         out = late.join(first, ["playlist_id", "snapshot_date"], "left").select(
             "doc_id", "playlist_id", "snapshot_date", "landed_at", "lateness_days",

@@ -63,29 +63,25 @@ def html_escape(text: Column) -> Column:
     return F.replace(escaped, F.lit(">"), F.lit("&gt;"))
 
 
-def _simple_lower(text: str) -> str:
-    # Unicode simple case mapping: one code point in, one code point out.
-    out = []
-    for ch in text:
-        low = ch.lower()
-        out.append(low if len(low) == 1 else low[0])
-    return "".join(out)
-
-
-def _fold(text: str | None) -> str | None:
-    if text is None:
-        return None
-    return _simple_lower(unicodedata.normalize("NFC", text).strip(" "))
-
-
-def _fold_batch(names: pd.Series) -> pd.Series:
-    return names.map(_fold)
-
-
 def fold_name(name: Column) -> Column:
     """Folded spelling of a name: NFC, blanks trimmed at both ends, lower case.
 
+    Lower-casing uses the simple (one code point to one) Unicode mapping.
     Spark has no Unicode normalisation function, so this runs as an Arrow
-    batch UDF; callers apply it to distinct names only.
+    batch UDF; callers apply it to distinct names only. The batch function is
+    defined here so that it travels to the workers by value.
     """
-    return F.pandas_udf(_fold_batch, T.StringType())(name)
+
+    def fold_batch(names: pd.Series) -> pd.Series:
+        def fold(text):
+            if text is None:
+                return None
+            out = []
+            for ch in unicodedata.normalize("NFC", text).strip(" "):
+                low = ch.lower()
+                out.append(low if len(low) == 1 else low[0])
+            return "".join(out)
+
+        return names.map(fold)
+
+    return F.pandas_udf(fold_batch, T.StringType())(name)

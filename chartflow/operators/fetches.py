@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartflow.operators.landings import rows_where
+
 
 def distinct_landings(status: DataFrame) -> DataFrame:
     """One row per ``doc_id`` of narrow landing rows (copies are identical)."""
@@ -58,10 +60,11 @@ def fetch_status_summary(status: DataFrame) -> DataFrame:
 
 def playlist_length_profile(inspected: DataFrame) -> DataFrame:
     """Length and distinct tracks of every valid landing, flagging long or repeating charts."""
-    valid = inspected.where(F.col("valid")).select(
-        "doc_id", "playlist_id", "snapshot_date",
+    sized = inspected.select(
+        "doc_id", "playlist_id", "snapshot_date", "valid",
         F.col("n_items").cast("int").alias("n_items"),
         F.size(F.array_distinct(F.transform("items", lambda x: x["full_track_id"]))).cast("int").alias("n_distinct"),
     )
+    valid = rows_where(sized, F.col("valid"), ["doc_id", "playlist_id", "snapshot_date", "n_items", "n_distinct"])
     return distinct_landings(valid).select(
         "*", (F.col("n_items") > 50).alias("over_50"), (F.col("n_distinct") < F.col("n_items")).alias("has_repeats"))

@@ -12,7 +12,7 @@ except where a body itself is part of the output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartflow.functions.json import (
@@ -65,6 +65,17 @@ def inspect_landings(landings: DataFrame) -> DataFrame:
     )
 
 
+def rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """``columns`` of the rows of ``df`` where ``condition`` holds, evaluated once.
+
+    A plain ``where`` on a column computed from the parsed body is pushed
+    below the projection and re-parses the body; filtering through a
+    generator keeps the condition above the one projection that computes it.
+    """
+    kept = F.when(condition, F.array(F.struct(*[F.col(c) for c in columns])))
+    return df.select(F.inline(kept))
+
+
 def landing_status(inspected: DataFrame) -> DataFrame:
     """One narrow row per landing row: metadata, item count, reason, validity."""
     return inspected.select(*META_COLUMNS, "n_items", "reason", "bad_pos", "valid")
@@ -160,31 +171,15 @@ def flatten_parsed(docs: DataFrame, key_length: int | None = 5) -> DataFrame:
 
 def validate_documents(inspected: DataFrame) -> DataFrame:
     """One row per distinct invalid landing with the first reason and bad position."""
-    return (inspected.where(~F.col("valid"))
-            .select("doc_id", "playlist_id", "snapshot_date", "reason", F.col("bad_pos").cast("int"))
-            .dropDuplicates(["doc_id"]))
+    bad = rows_where(inspected, ~F.col("valid"), ["doc_id", "playlist_id", "snapshot_date", "reason", "bad_pos"])
+    return bad.select("doc_id", "playlist_id", "snapshot_date", "reason",
+                      F.col("bad_pos").cast("int")).dropDuplicates(["doc_id"])
 
 
 def quarantined_documents(inspected: DataFrame) -> DataFrame:
     """Invalid landings with their reason and the body as received."""
-    return (inspected.where(~F.col("valid"))
-            .select(*META_COLUMNS, "reason", F.col("bad_pos").cast("int"), "body")
-            .dropDuplicates(["doc_id"]))
-
-
-def snapshot_winners(status: DataFrame) -> DataFrame:
-    """The landing that counts as each (playlist, day) snapshot.
-
-    The valid landing with the latest ``landed_at``, ties to the larger
-    ``doc_id``. Grouped with map-side partial aggregation, so a playlist that
-    is fetched many times a day costs one small row per task, not a skewed
-    partition.
-    """
-    best = F.max(F.when(F.col("valid"), F.struct("landed_at", "doc_id")))
-    return (status.groupBy("playlist_id", "snapshot_date").agg(best.alias("_w"))
-            .where(F.col("_w").isNotNull())
-            .select("playlist_id", "snapshot_date", F.col("_w.doc_id").alias("doc_id"),
-                    F.col("_w.landed_at").alias("landed_at")))
+    bad = rows_where(inspected, ~F.col("valid"), [*META_COLUMNS, "reason", "bad_pos", "body"])
+    return bad.select(*META_COLUMNS, "reason", F.col("bad_pos").cast("int"), "body").dropDuplicates(["doc_id"])
 
 
 RECORD_ITEM_FIELDS = ["full_track_id", "track_name", "artist_name", "album_name",
@@ -208,9 +203,8 @@ def landing_records(inspected: DataFrame) -> DataFrame:
 
 def quarantined_records(records: DataFrame) -> DataFrame:
     """Invalid landings of stored records, one per ``doc_id``, with reason and body."""
-    return (records.where(~F.col("valid"))
-            .select(*META_COLUMNS, "reason", "bad_pos", "body")
-            .dropDuplicates(["doc_id"]))
+    bad = rows_where(records, ~F.col("valid"), [*META_COLUMNS, "reason", "bad_pos", "body"])
+    return bad.dropDuplicates(["doc_id"])
 
 
 def snapshot_landings(records: DataFrame) -> DataFrame:

@@ -39,11 +39,16 @@ def distinct_positions(chart: F.Column) -> F.Column:
         t.alias("full_track_id"), F.array_position(ids, t).cast("int").alias("pos")))
 
 
-def appearances(snapshot_rows: DataFrame) -> DataFrame:
-    """One row per (playlist, snapshot, track), with the track's neighbouring appearances."""
+def appearances(snapshot_rows: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per (playlist, snapshot, track), with the track's neighbouring appearances.
+
+    With ``keep_empty`` a snapshot without tracks keeps one row whose
+    ``full_track_id`` is null.
+    """
     seq = snapshot_sequence(snapshot_rows)
+    explode = F.explode_outer if keep_empty else F.explode
     rows = seq.select("playlist_id", "snapshot_date", "prev_date", "next_date", "snap_idx",
-                      F.explode(distinct_positions(F.col("chart"))).alias("_t"))
+                      explode(distinct_positions(F.col("chart"))).alias("_t"))
     w = Window.partitionBy("playlist_id", "full_track_id").orderBy("snap_idx")
     return rows.select(
         "playlist_id", "snapshot_date", "prev_date", "next_date", "snap_idx",
@@ -87,24 +92,20 @@ def snapshot_turnover(snapshot_rows: DataFrame) -> DataFrame:
 
     Each appearance counts towards its own snapshot (present, new or not) and,
     when the track drops out, towards the next snapshot's exits; one
-    aggregate then gives every snapshot's figures. Snapshots without tracks
-    contribute an all-zero row so they are still reported.
+    aggregate then gives every snapshot's figures. A snapshot without tracks
+    keeps one all-zero row, so it is still reported.
     """
-    seq = snapshot_sequence(snapshot_rows)
-    empty = seq.where(F.size("chart") == 0).select(
-        "playlist_id", F.col("snapshot_date").alias("_day"), F.col("prev_date").alias("_prev"),
-        F.lit(0).alias("_now"), F.lit(0).alias("_new"), F.lit(0).alias("_gone"))
-    a = appearances(snapshot_rows)
-    is_new = F.when((F.col("_prev_idx") == F.col("snap_idx") - 1), 0).otherwise(1)
+    a = appearances(snapshot_rows, keep_empty=True)
+    present = F.col("full_track_id").isNotNull()
+    is_new = F.when(present & ~(F.col("_prev_idx") == F.col("snap_idx") - 1).eqNullSafe(True), 1).otherwise(0)
     own = F.struct(F.col("snapshot_date").alias("_day"), F.col("prev_date").alias("_prev"),
-                   F.lit(1).alias("_now"), is_new.alias("_new"), F.lit(0).alias("_gone"))
+                   F.when(present, 1).otherwise(0).alias("_now"), is_new.alias("_new"), F.lit(0).alias("_gone"))
     gone = F.struct(F.col("next_date").alias("_day"), F.col("snapshot_date").alias("_prev"),
                     F.lit(0).alias("_now"), F.lit(0).alias("_new"), F.lit(1).alias("_gone"))
     parts = a.select("playlist_id", F.explode(F.filter(
-        F.array(own, F.when(_dropped(), gone)), lambda x: x.isNotNull())).alias("_c")).select(
+        F.array(own, F.when(present & _dropped(), gone)), lambda x: x.isNotNull())).alias("_c")).select(
         "playlist_id", "_c.*")
-    per = parts.unionByName(empty).where(F.col("_prev").isNotNull()).groupBy(
-        "playlist_id", "_day", "_prev").agg(
+    per = parts.where(F.col("_prev").isNotNull()).groupBy("playlist_id", "_day", "_prev").agg(
         F.sum("_now").cast("bigint").alias("n_tracks"), F.sum("_new").cast("bigint").alias("n_new"),
         F.sum("_gone").cast("bigint").alias("n_gone"))
     union = F.col("n_tracks") + F.col("n_gone")

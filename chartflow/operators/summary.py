@@ -56,17 +56,12 @@ def top_artists_per_day(chart: DataFrame, k: int = 10) -> DataFrame:
     """Artists with the most entries each day; ties share a rank and are all kept.
 
     ``rnk`` is 1 + the number of artists that day with a larger count. The
-    ranking window runs over the day's distinct count values (a few hundred
-    at most), not over all of the day's artists; the few qualifying count
-    levels are then joined back to the artists.
+    window runs over the day's aggregated artist counts (one row per artist
+    charting that day), after partial aggregation.
     """
     daily = count_by_artist(chart, by=["snapshot_date"])
-    levels = daily.groupBy("snapshot_date", "cantidad").agg(F.count(F.lit(1)).alias("_n"))
-    above = (Window.partitionBy("snapshot_date").orderBy(F.col("cantidad").desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = levels.withColumn("rnk", (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int"))
-    kept = ranked.where(F.col("rnk") <= k).select("snapshot_date", "cantidad", "rnk")
-    return daily.join(kept, ["snapshot_date", "cantidad"]).select("snapshot_date", "artist_name", "cantidad", "rnk")
+    w = Window.partitionBy("snapshot_date").orderBy(F.col("cantidad").desc())
+    return daily.withColumn("rnk", F.rank().over(w).cast("int")).where(F.col("rnk") <= k)
 
 
 def artist_footprint(chart: DataFrame) -> DataFrame:
@@ -119,16 +114,25 @@ def popularity_stats_by_artist(chart: DataFrame) -> DataFrame:
     )
 
 
-def heavy_hitter_artists(chart: DataFrame, share: float = 0.01) -> DataFrame:
-    """Artists holding at least ``share`` of all named entries, with their counts.
+def heavy_hitter_artists(chart: DataFrame, share: float = 0.01, max_tracked: int = 100_000) -> DataFrame:
+    """Artists holding at least ``share`` of all named entries, with estimated counts.
 
-    Counts are exact (a partial + final aggregate is already one pass); the
-    total is a scalar subquery, evaluated once and inlined into the filter.
+    One global aggregate: a frequent-items sketch (``approx_top_k``, which
+    tracks up to ``max_tracked`` items per task and merges sketches, so no
+    task sees more than a bounded summary) and the exact total ``N``. Counts
+    are exact while the distinct artists fit the sketch; beyond that their
+    error is at most ``3.5 N / max_tracked``, and the cut is lowered by that
+    bound so no artist at or above the share is missed.
     """
-    counts = count_by_artist(chart)
-    total = counts.agg(F.sum("cantidad")).scalar()
-    return (counts.where(F.col("cantidad") >= F.lit(share) * total)
-            .select("artist_name", F.col("cantidad").cast("double").alias("est_count")))
+    k = int(1 / share) * 2
+    named_rows = named(chart)
+    agg = named_rows.agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.expr(f"approx_top_k(artist_name, {k}, {int(max_tracked)})").alias("_top"))
+    slack = 3.5 / max_tracked
+    items = agg.select("_n", F.explode("_top").alias("_t"))
+    return items.where(F.col("_t.count") >= (F.lit(share) - F.lit(slack)) * F.col("_n")).select(
+        F.col("_t.item").alias("artist_name"), F.col("_t.count").cast("double").alias("est_count"))
 
 
 def approx_distinct_tracks_per_artist(chart: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from chartflow.functions.dates import midnight
 from chartflow.operators import landings as L
 from chartflow.operators.merge import merge_upsert
-from chartflow.operators.quality import conform_to_staging, dedupe_by_key, require_columns
+from chartflow.operators.quality import conform_to_staging, dedupe_by_key, origin_sort_key, require_columns
 from chartflow.operators.summary import count_by_artist
 from chartflow.schemas import BUSINESS_COLUMNS, CHART_COLUMNS, DIMENSION_COLUMNS, ORIGIN_COLUMNS
 from chartflow.session import checkpoint_root
@@ -46,14 +46,21 @@ def key_winners(accepted: DataFrame) -> DataFrame:
 
 
 def dimension_from_chart(dim: DataFrame, chart: DataFrame, preserve_created_at: bool = False) -> DataFrame:
-    """The dimension after applying every day of ``chart`` in order (see module doc)."""
+    """The dimension after applying every day of ``chart`` in order (see module doc).
+
+    With ``preserve_created_at``, matched rows keep their stored
+    ``created_at`` and new keys get the midnight of their first accepted
+    day, found in the same aggregate as the winner.
+    """
     accepted, _ = accepted_rows(chart)
-    batch = key_winners(accepted)
-    if preserve_created_at:
-        first = accepted.groupBy("track_id").agg(midnight(F.min("snapshot_date")).alias("_first"))
-        batch = batch.join(first, "track_id")
-        return merge_upsert(dim, batch, now="_clock", preserve_created_at=True, insert_clock="_first")
-    return merge_upsert(dim, batch, now="_clock")
+    if not preserve_created_at:
+        return merge_upsert(dim, key_winners(accepted), now="_clock")
+    values = [c for c in BUSINESS_COLUMNS if c != "track_id"] + ORIGIN_COLUMNS
+    packed = F.struct(*[e.alias(f"_o{i}") for i, e in enumerate(origin_sort_key())], *[F.col(c) for c in values])
+    best = accepted.groupBy("track_id").agg(F.min(packed).alias("_b"), F.min("snapshot_date").alias("_f"))
+    batch = best.select("track_id", *[F.col(f"_b.{c}").alias(c) for c in values],
+                        midnight(F.col("_b.snapshot_date")).alias("_clock"), midnight(F.col("_f")).alias("_first"))
+    return merge_upsert(dim, batch, now="_clock", preserve_created_at=True, insert_clock="_first")
 
 
 def write_quarantine(df: DataFrame, path: str) -> None:

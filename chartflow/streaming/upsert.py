@@ -61,49 +61,68 @@ def initial_state(base_dim: DataFrame) -> DataFrame:
                            F.lit(None).cast("string").alias("_o_playlist"), F.lit(None).cast("int").alias("_o_pos"))
 
 
+def _origin_struct(prefix: str) -> F.Column:
+    """Sort key + values of a candidate row; the smaller struct wins."""
+    return F.struct((-F.unix_date(f"{prefix}_o_date")).alias("_k0"), F.col(f"{prefix}_o_playlist").alias("_k1"),
+                    F.col(f"{prefix}_o_pos").alias("_k2"), F.col(f"{prefix}_o_date").alias("_o_date"),
+                    *[F.col(f"{prefix}{c}").alias(c) for c in VALUES])
+
+
 def advance(spark: SparkSession, prev: DataFrame, base_dim: DataFrame, batch_cands: DataFrame,
-            earlier_log: DataFrame, full_log: DataFrame) -> DataFrame:
-    """The next state version after one batch's snapshot candidates."""
-    days = batch_cands.select("snapshot_date").distinct()
-    # Winners after this batch for the touched snapshots, and which of them changed.
+            earlier_log: DataFrame, full_log: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """The next state version after one batch's snapshot candidates.
+
+    Returns the new version and the batch-sized frames it cached, which the
+    caller releases after writing the version.
+    """
+    # The days one micro-batch touches: a handful of dates, used to prune the log's day folders.
+    days = [r[0] for r in batch_cands.select("snapshot_date").distinct().collect()]
     cand_w = batch_cands.select("playlist_id", "snapshot_date", "landed_at", "doc_id", "chart")
-    prior = (earlier_log.join(days, "snapshot_date", "left_semi")
+    prior = (earlier_log.where(F.col("snapshot_date").isin(days))
              .select("playlist_id", "snapshot_date", "landed_at", "doc_id", "chart"))
-    both = prior.unionByName(cand_w).groupBy("playlist_id", "snapshot_date").agg(
-        F.max(F.struct("landed_at", "doc_id", "chart")).alias("_w"))
-    old = prior.groupBy("playlist_id", "snapshot_date").agg(F.max(F.struct("landed_at", "doc_id")).alias("_o"))
-    changed = both.join(old, ["playlist_id", "snapshot_date"], "left").where(
-        F.col("_o").isNull() | (F.col("_o.doc_id") != F.col("_w.doc_id"))).select(
-        "playlist_id", "snapshot_date", F.col("_w.doc_id").alias("doc_id"), F.col("_w.chart").alias("chart"))
+    tagged = prior.withColumn("_new", F.lit(0)).unionByName(cand_w.withColumn("_new", F.lit(1)))
+    per_snap = tagged.groupBy("playlist_id", "snapshot_date").agg(
+        F.max(F.struct("landed_at", "doc_id", "chart")).alias("_w"),
+        F.max(F.when(F.col("_new") == 0, F.struct("landed_at", "doc_id"))).alias("_o"))
+    # Touched snapshots whose winning landing changed with this batch.
+    changed = per_snap.where(F.col("_o").isNull() | (F.col("_o.doc_id") != F.col("_w.doc_id"))).select(
+        "playlist_id", "snapshot_date", F.col("_w.doc_id").alias("doc_id"), F.col("_w.chart").alias("chart")
+    ).persist()
     new_rows = _accepted(L.explode_snapshots(changed))
-    new_best = _best_per_key(new_rows)
-    # Stored winners whose snapshot was superseded.
-    changed_keys = changed.select(F.col("snapshot_date").alias("_o_date"), F.col("playlist_id").alias("_o_playlist"))
-    stored = prev.select("track_id", *ORIGIN).where(F.col("_o_date").isNotNull()).dropDuplicates(["track_id"])
-    invalid = stored.join(changed_keys, ["_o_date", "_o_playlist"], "left_semi")
-    same_snapshot = new_rows.select("track_id", F.col("snapshot_date").alias("_o_date"),
-                                    F.col("playlist_id").alias("_o_playlist")).distinct()
-    lost = invalid.join(same_snapshot, ["track_id", "_o_date", "_o_playlist"], "left_anti").select("track_id")
-    valid_stored = stored.join(invalid.select("track_id"), "track_id", "left_anti")
-    # Competing candidates per touched key: the still-valid stored winner and the new rows.
-    stored_vals = prev.join(valid_stored.select("track_id"), "track_id", "left_semi").dropDuplicates(["track_id"])
-    contenders = new_best.join(valid_stored.select("track_id"), "track_id", "left_semi").select(
-        "track_id", F.col("_o_date").alias("snapshot_date"), F.col("_o_playlist").alias("playlist_id"),
-        F.col("_o_pos").alias("item_pos"), *VALUES).unionByName(stored_vals.join(
-            new_best.select("track_id"), "track_id", "left_semi").select(
-            "track_id", F.col("_o_date").alias("snapshot_date"), F.col("_o_playlist").alias("playlist_id"),
-            F.col("_o_pos").alias("item_pos"), *VALUES))
-    decided = _best_per_key(contenders)
-    fresh = new_best.join(valid_stored.select("track_id"), "track_id", "left_anti").join(
-        lost, "track_id", "left_anti")
+    new_best = _best_per_key(new_rows).persist()
+    changed_keys = F.broadcast(changed.select(F.col("snapshot_date").alias("_o_date"),
+                                              F.col("playlist_id").alias("_o_playlist"), F.lit(True).alias("_inv")))
+    # Stored winners of keys the batch brings, or whose winning snapshot it superseded.
+    origins = prev.select("track_id", *ORIGIN, *VALUES).where(F.col("_o_date").isNotNull())
+    by_key = origins.join(new_best.select("track_id"), "track_id", "left_semi")
+    by_snap = origins.join(changed_keys.drop("_inv"), ["_o_date", "_o_playlist"], "left_semi")
+    stored = by_key.unionByName(by_snap).dropDuplicates(["track_id"]).join(
+        changed_keys, ["_o_date", "_o_playlist"], "left")
+    same = new_rows.select("track_id", F.col("snapshot_date").alias("_o_date"),
+                           F.col("playlist_id").alias("_o_playlist")).distinct().withColumn("_same", F.lit(True))
+    stored = stored.join(same, ["track_id", "_o_date", "_o_playlist"], "left")
+    s_side = stored.select("track_id", *[F.col(c).alias(f"s{c}") for c in [*ORIGIN, *VALUES, "_inv", "_same"]])
+    n_side = new_best.select("track_id", *[F.col(c).alias(f"n{c}") for c in [*ORIGIN, *VALUES]])
+    j = s_side.join(n_side, "track_id", "full_outer")
+    has_s, has_n = F.col("s_o_date").isNotNull(), F.col("n_o_date").isNotNull()
+    inv = F.coalesce(F.col("s_inv"), F.lit(False))
+    same_snap = F.coalesce(F.col("s_same"), F.lit(False))
+    winner = (F.when(has_s & ~inv, F.least(_origin_struct("s"), F.when(has_n, _origin_struct("n"))))
+              .when(has_n, _origin_struct("n")))
+    decided = j.select("track_id", (has_s & inv & ~same_snap).alias("_lost"), winner.alias("_b")).persist()
+    lost = decided.where("_lost").select("track_id")
+    kept = decided.where(~F.col("_lost") & F.col("_b").isNotNull()).select(
+        "track_id", F.col("_b._o_date").alias("_o_date"), F.col("_b._k1").alias("_o_playlist"),
+        F.col("_b._k2").alias("_o_pos"), *[F.col(f"_b.{c}").alias(c) for c in VALUES])
     # Keys that vanished from their winning snapshot: re-decide from the whole log.
     if lost.limit(1).count():
-        everything = _accepted(L.explode_snapshots(_current_snapshots(full_log))).join(lost, "track_id", "left_semi")
+        everything = _accepted(L.explode_snapshots(_current_snapshots(full_log))).join(
+            F.broadcast(lost), "track_id", "left_semi")
         redone = _best_per_key(everything)
     else:
-        redone = new_best.limit(0)
-    updates = decided.unionByName(fresh).unionByName(redone)
-    return _apply(prev, base_dim, updates, lost, redone)
+        redone = kept.limit(0)
+    updates = kept.unionByName(redone)
+    return _apply(prev, base_dim, updates, lost, redone), [changed, new_best, decided]
 
 
 def _apply(prev: DataFrame, base_dim: DataFrame, updates: DataFrame, lost: DataFrame, redone: DataFrame) -> DataFrame:
@@ -146,7 +165,7 @@ def stream_upsert(spark: SparkSession, source: str, base_dim: DataFrame, work: s
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         records = L.landing_records(L.inspect_landings(batch))
-        records.where(~F.col("valid")).write.mode("overwrite").parquet(f"{work}/quarantine/batch_id={batch_id}")
+        L.quarantined_records(records).write.mode("overwrite").parquet(f"{work}/quarantine/batch_id={batch_id}")
         cands = L.snapshot_landings(records)
         cands.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{log_root}/batch_id={batch_id}")
         cands = spark.read.parquet(f"{log_root}/batch_id={batch_id}")
@@ -155,9 +174,11 @@ def stream_upsert(spark: SparkSession, source: str, base_dim: DataFrame, work: s
         full = log.where(F.col("batch_id") <= batch_id).drop("batch_id")
         prev_name = _previous_version(spark, view, batch_id)
         prev = spark.table(prev_name) if prev_name else initial_state(base_dim)
-        nxt = advance(spark, prev, base_dim, cands, earlier, full)
+        nxt, cached = advance(spark, prev, base_dim, cands, earlier, full)
         version = f"{view}__b{batch_id}"
         catalog.write_keyed_table(nxt, version, buckets=buckets)
+        for df in cached:
+            df.unpersist()
         cols = ", ".join(f"`{c}`" for c in DIMENSION_COLUMNS)
         spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {cols} FROM {version}")
 

@@ -96,3 +96,13 @@ def test_merge_twice_equals_once_and_keeps_every_key(spark, dim, stg):
     assert rows(once) == rows(twice)
     assert {r.track_id for r in once.collect()} == {k for k, _ in dim} | set(stg)
     assert once.count() == len(dim) + len(set(stg) - {k for k, _ in dim})
+
+
+def test_stamp_audit_columns_uses_one_clock(spark):
+    from chartflow.operators.merge import stamp_audit_columns
+
+    _, s = frames(spark)
+    stamped = stamp_audit_columns(s, T1).collect()
+    assert {(r.updated_at, r.created_at) for r in stamped} == {(T1, T1)}
+    now = stamp_audit_columns(s).collect()
+    assert all(r.updated_at == r.created_at for r in now)

@@ -165,3 +165,15 @@ def test_typed_flatten_matches_variant_flatten(spark):
             "album_release_date", "album_popularity"]
     assert sorted(tuple(r) for r in typed.select(*cols).collect()) == sorted(
         tuple(r) for r in direct.select(*cols).collect())
+
+
+def test_day_filter_reaches_the_scan(spark):
+    import os
+
+    from chartflow.sources.tables import read_landings
+
+    landings = read_landings(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    day = landings.where("snapshot_date = DATE'2024-02-15'")
+    plan = L.validate_documents(L.inspect_landings(day))._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(snapshot_date), EqualTo(snapshot_date," in plan
+    assert plan.count("parseJson") == 1

@@ -25,7 +25,7 @@ from chartflow.operators.merge import merge_upsert
 from chartflow.operators.quality import conform_to_staging, dedupe_by_key, origin_sort_key, require_columns
 from chartflow.operators.summary import count_by_artist
 from chartflow.schemas import BUSINESS_COLUMNS, CHART_COLUMNS, DIMENSION_COLUMNS, ORIGIN_COLUMNS
-from chartflow.session import checkpoint_root
+from chartflow.session import scratch_path
 from chartflow.sources import catalog
 
 
@@ -94,11 +94,14 @@ def daily_load(spark: SparkSession, landings: DataFrame, dim: DataFrame, day, db
 def parsed_records(landings: DataFrame) -> DataFrame:
     """Landing records (status, flattened items, bodies of invalid landings), materialised.
 
-    Documents are parsed once; the quarantine, the snapshot choice and the
-    chart all read the checkpointed records in the shared checkpoint folder.
+    Documents are parsed once and the records written as Parquet in a new
+    folder under the shared checkpoint root; the quarantine, the snapshot
+    choice and the chart then read only the columns they need from it.
     """
-    checkpoint_root(landings.sparkSession)
-    return L.landing_records(L.inspect_landings(landings)).checkpoint()
+    spark = landings.sparkSession
+    path = scratch_path(spark, "records")
+    L.landing_records(L.inspect_landings(landings)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def span_landings(landings: DataFrame, start, end) -> DataFrame:

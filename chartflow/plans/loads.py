@@ -148,3 +148,17 @@ def backfill_artist_summaries(spark: SparkSession, chart: DataFrame, path: str)
     (counts.repartition("snapshot_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(path))
     return spark.read.parquet(path).select("snapshot_date", "playlist_id", "artist_name", "cantidad")
+
+
+def backfill_snapshots(spark: SparkSession, landings: DataFrame, dim: DataFrame, start, end, db: str,
+                       quarantine: str, summaries: str, dimension: str = "dim_tracks",
+                       chart_table: str = "chart_rows", buckets: int = 8) -> tuple[DataFrame, DataFrame]:
+    """The catch-up run: backfill the dimension and write per-day artist summaries of the span.
+
+    Returns ``(published dimension, summaries read back)``; both come from
+    the one parse of the span's documents done by ``backfill``.
+    """
+    new_dim = backfill(spark, landings, dim, start, end, db, quarantine, dimension, chart_table, buckets)
+    chart = spark.table(f"{db}.{chart_table}").where(
+        F.col("snapshot_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
+    return new_dim, backfill_artist_summaries(spark, chart, summaries)

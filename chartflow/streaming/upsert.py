@@ -164,11 +164,14 @@ def stream_upsert(spark: SparkSession, source: str, base_dim: DataFrame, work: s
     log_root = f"{work}/candidates"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        records = L.landing_records(L.inspect_landings(batch))
+        # One micro-batch is bounded by the trigger, so its parsed records are cached
+        # for the two writes below instead of parsing the batch twice.
+        records = L.landing_records(L.inspect_landings(batch)).persist()
         L.quarantined_records(records).write.mode("overwrite").parquet(f"{work}/quarantine/batch_id={batch_id}")
         cands = L.snapshot_landings(records)
         cands.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{log_root}/batch_id={batch_id}")
         cands = spark.read.parquet(f"{log_root}/batch_id={batch_id}")
+        records.unpersist()
         log = spark.read.option("basePath", log_root).parquet(log_root)
         earlier = log.where(F.col("batch_id") < batch_id).drop("batch_id")
         full = log.where(F.col("batch_id") <= batch_id).drop("batch_id")

@@ -165,3 +165,26 @@ def test_stream_handles_superseded_snapshots_that_drop_tracks(spark, workspace):
     values = {r.track_id: r.track_name for r in got.collect()}
     assert values["K1xxx"] == "a1" and values["K3xxx"] == "c3" and values["AAAAA"] == "old"
     assert "K5xxx" not in values
+
+
+def test_backfill_snapshots_returns_dimension_and_summaries(spark, workspace):
+    root, db = workspace
+    landings = spark.createDataFrame(landings_rows(), LANDING_SCHEMA)
+    dim, summaries = loads.backfill_snapshots(spark, landings, base_dim(spark), DAYS[0], DAYS[-1], db,
+                                              f"{root}/q", f"{root}/summaries")
+    got = {(r.snapshot_date, r.playlist_id, r.artist_name): r.cantidad for r in summaries.collect()}
+    assert got[(DAYS[0], "hot", "Zoe")] == 1 and got[(DAYS[0], "cold", "Lat")] == 1
+    assert (DAYS[0], "cold", "Bob") not in got
+    assert dim.count() == 6
+
+
+def test_command_line_runs_a_job(spark, tmp_path):
+    import subprocess
+    import sys
+
+    out = tmp_path / "out"
+    env = dict(os.environ, PYTHONPATH=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    subprocess.run([sys.executable, "-m", "chartflow", "count_by_artist",
+                    os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), str(out), "--master", "local[2]"],
+                   check=True, env=env, capture_output=True, timeout=600)
+    assert spark.read.parquet(str(out)).count() > 0

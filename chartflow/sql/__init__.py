@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Specification SQL (DuckDB dialect) stating what several jobs return.
 
 Each ``<job>.sql`` file beside this module is one SELECT over the tables
 registered as views by name (``playlist_docs``, ``playlists``,
@@ -32,10 +32,10 @@ def _expand(name: str) -> str:
 
 
 def statement(name: str) -> str:
-    """The reference SQL of one job."""
+    """The specification SQL of one job."""
     return _expand(name)
 
 
 def statements() -> dict[str, str]:
-    """Reference SQL of every job that has one, by job name."""
+    """Specification SQL of every job that has one, by job name."""
     return {p.stem: _expand(p.stem) for p in sorted(_HERE.glob("*.sql"))}

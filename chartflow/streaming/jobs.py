@@ -33,16 +33,20 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _store_batch(batch: DataFrame, batch_id: int, store: str) -> DataFrame:
-    records = L.landing_records(L.inspect_landings(batch))
-    records.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{store}/batch_id={batch_id}")
-    return batch.sparkSession.read.parquet(f"{store}/batch_id={batch_id}")
+def write_by_day(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write one micro-batch's rows under ``root/snapshot_date=<day>/batch_id=<n>``.
+
+    Day folders come first, so a later batch lists only the days it touches;
+    dynamic overwrite replaces exactly this batch's folders on a replay.
+    """
+    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date", "batch_id").parquet(root))
 
 
-def read_store(spark: SparkSession, store: str, days: list | None = None) -> DataFrame:
-    """Stored records of every batch, pruned to ``days`` (partition folders) when given."""
-    df = spark.read.option("basePath", store).parquet(store).drop("batch_id")
-    return df if days is None else df.where(F.col("snapshot_date").isin(days))
+def read_days(spark: SparkSession, root: str, days: list) -> DataFrame:
+    """Stored rows of the given days (only those day folders are listed), with ``batch_id``."""
+    paths = [f"{root}/snapshot_date={d.isoformat()}" for d in days]
+    return spark.read.option("basePath", root).parquet(*paths)
 
 
 def _days(df: DataFrame) -> list:
@@ -50,6 +54,16 @@ def _days(df: DataFrame) -> list:
     return [r[0] for r in df.select("snapshot_date").distinct().collect()]
 
 
+def _store_batch(batch: DataFrame, batch_id: int, store: str) -> list:
+    """Store the batch's landing records by day; returns the days it touched."""
+    records = L.landing_records(L.inspect_landings(batch)).persist()
+    days = _days(records)
+    if days:
+        write_by_day(records, store, batch_id)
+    records.unpersist()
+    return days
+
+
 def stream_upsert(spark: SparkSession, source: str, base_dim: DataFrame, store: str,
                   checkpoint: str, view: str, buckets: int = 8, files_per_batch: int = 1) -> DataFrame:
     """Keep the track dimension current as landings arrive; returns the published view.
@@ -71,10 +85,10 @@ def stream_artist_counts(spark: SparkSession, source: str, store: str, checkpoin
     the counts of the one it supersedes, and late landings update their own day.
     """
     def recount(batch: DataFrame, batch_id: int) -> None:
-        days = _days(_store_batch(batch, batch_id, store))
+        days = _store_batch(batch, batch_id, store)
         if not days:
             return
-        touched = read_store(spark, store, days)
+        touched = read_days(spark, store, days).drop("batch_id")
         counts = count_by_artist(L.records_snapshot_chart(touched), by=["snapshot_date", "playlist_id"])
         ordered = counts.select("playlist_id", "artist_name", "cantidad", "snapshot_date")
         if not spark.catalog.tableExists(table):
@@ -113,11 +127,17 @@ def stream_late_landing_alerts(spark: SparkSession, source: str, store: str, ale
     """
     def flag(batch: DataFrame, batch_id: int) -> None:
         meta = batch.select("doc_id", "playlist_id", "snapshot_date", "landed_at").dropDuplicates(["doc_id"])
-        meta.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{store}/batch_id={batch_id}")
-        fresh = spark.read.parquet(f"{store}/batch_id={batch_id}")
-        late = fresh.withColumn("lateness_days", lateness_days()).where(F.col("lateness_days") >= 1)
+        meta = meta.persist()
+        if not _days(meta):
+            meta.unpersist()
+            return
+        write_by_day(meta, store, batch_id)
+        meta.unpersist()
+        late = (meta.withColumn("lateness_days", lateness_days()).where(F.col("lateness_days") >= 1))
         days = _days(late)
-        stored = read_store(spark, store, days)
+        if not days:
+            return
+        stored = read_days(spark, store, days).drop("batch_id")
         first = (stored.join(late.select("playlist_id", "snapshot_date").distinct(),
                              ["playlist_id", "snapshot_date"], "left_semi")
                  .groupBy("playlist_id", "snapshot_date").agg(F.min("landed_at").alias("_first")))

@@ -69,14 +69,12 @@ def _origin_struct(prefix: str) -> F.Column:
 
 
 def advance(spark: SparkSession, prev: DataFrame, base_dim: DataFrame, batch_cands: DataFrame,
-            earlier_log: DataFrame, full_log: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+            earlier_log: DataFrame, full_log: DataFrame, days: list) -> tuple[DataFrame, list[DataFrame]]:
     """The next state version after one batch's snapshot candidates.
 
     Returns the new version and the batch-sized frames it cached, which the
     caller releases after writing the version.
     """
-    # The days one micro-batch touches: a handful of dates, used to prune the log's day folders.
-    days = [r[0] for r in batch_cands.select("snapshot_date").distinct().collect()]
     cand_w = batch_cands.select("playlist_id", "snapshot_date", "landed_at", "doc_id", "chart")
     prior = (earlier_log.where(F.col("snapshot_date").isin(days))
              .select("playlist_id", "snapshot_date", "landed_at", "doc_id", "chart"))
@@ -159,27 +157,33 @@ def _previous_version(spark: SparkSession, view: str, batch_id: int) -> str | No
 def stream_upsert(spark: SparkSession, source: str, base_dim: DataFrame, work: str, checkpoint: str,
                   view: str, buckets: int = 8, files_per_batch: int = 1) -> DataFrame:
     """Keep the track dimension current as landings arrive; returns the view."""
-    from chartflow.streaming.jobs import _run, landing_stream
+    from chartflow.streaming.jobs import _run, landing_stream, read_days, write_by_day
 
     log_root = f"{work}/candidates"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # One micro-batch is bounded by the trigger, so its parsed records are cached
-        # for the two writes below instead of parsing the batch twice.
+        # for the writes below instead of parsing the batch twice.
         records = L.landing_records(L.inspect_landings(batch)).persist()
         L.quarantined_records(records).write.mode("overwrite").parquet(f"{work}/quarantine/batch_id={batch_id}")
-        cands = L.snapshot_landings(records)
-        cands.write.mode("overwrite").partitionBy("snapshot_date").parquet(f"{log_root}/batch_id={batch_id}")
-        cands = spark.read.parquet(f"{log_root}/batch_id={batch_id}")
+        cands = L.snapshot_landings(records).persist()
+        days = [r[0] for r in cands.select("snapshot_date").distinct().collect()]
+        if days:
+            write_by_day(cands, log_root, batch_id)
         records.unpersist()
-        log = spark.read.option("basePath", log_root).parquet(log_root)
-        earlier = log.where(F.col("batch_id") < batch_id).drop("batch_id")
-        full = log.where(F.col("batch_id") <= batch_id).drop("batch_id")
+        cands.unpersist()
         prev_name = _previous_version(spark, view, batch_id)
         prev = spark.table(prev_name) if prev_name else initial_state(base_dim)
-        nxt, cached = advance(spark, prev, base_dim, cands, earlier, full)
+        if days:
+            touched = read_days(spark, log_root, days)
+            mine = touched.where(F.col("batch_id") == batch_id).drop("batch_id")
+            earlier = touched.where(F.col("batch_id") < batch_id).drop("batch_id")
+            full = spark.read.parquet(log_root).where(F.col("batch_id") <= batch_id).drop("batch_id")
+            nxt, cached = advance(spark, prev, base_dim, mine, earlier, full, days)
+        else:
+            nxt, cached = prev, []
         version = f"{view}__b{batch_id}"
-        catalog.write_keyed_table(nxt, version, buckets=buckets)
+        catalog.write_keyed_table(nxt.select(*DIMENSION_COLUMNS, *ORIGIN), version, buckets=buckets)
         for df in cached:
             df.unpersist()
         cols = ", ".join(f"`{c}`" for c in DIMENSION_COLUMNS)

@@ -118,7 +118,7 @@ def write_chart_days(spark: SparkSession, chart: DataFrame, table: str, start, e
     ordered = chart.select(*cols)
     if not spark.catalog.tableExists(table):
         ordered.where(F.lit(False)).write.partitionBy("snapshot_date").format("parquet").saveAsTable(table)
-    ordered.repartition("snapshot_date").write.insertInto(table, overwrite=True)
+    ordered.hint("rebalance", "snapshot_date").write.insertInto(table, overwrite=True)
     start, end = as_date(start), as_date(end)
     present = {r[0] for r in spark.table(table).where(
         F.col("snapshot_date").between(F.lit(start), F.lit(end))).select("snapshot_date").distinct().collect()}
@@ -145,7 +145,7 @@ def backfill(spark: SparkSession, landings: DataFrame, dim: DataFrame, start, en
 def backfill_artist_summaries(spark: SparkSession, chart: DataFrame, path: str) -> DataFrame:
     """Per-day, per-playlist artist counts written as day partitions (only the days present)."""
     counts = count_by_artist(chart, by=["snapshot_date", "playlist_id"])
-    (counts.repartition("snapshot_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (counts.hint("rebalance", "snapshot_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(path))
     return spark.read.parquet(path).select("snapshot_date", "playlist_id", "artist_name", "cantidad")
 

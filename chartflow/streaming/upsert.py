@@ -154,40 +154,51 @@ def _previous_version(spark: SparkSession, view: str, batch_id: int) -> str | No
     return f"{db}.{prefix}{max(earlier)}" if earlier else None
 
 
+def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base_dim: DataFrame, work: str,
+                view: str, buckets: int = 8) -> None:
+    """Apply one micro-batch of landings and publish version ``<view>__b<batch_id>``.
+
+    Calling it again with the same batch and id (a replay) rewrites the same
+    outputs from the same inputs, so the published content does not change.
+    """
+    from chartflow.streaming.jobs import read_days, write_by_day
+
+    log_root = f"{work}/candidates"
+    # One micro-batch is bounded by the trigger, so its parsed records are cached
+    # for the writes below instead of parsing the batch twice.
+    records = L.landing_records(L.inspect_landings(batch)).persist()
+    L.quarantined_records(records).write.mode("overwrite").parquet(f"{work}/quarantine/batch_id={batch_id}")
+    cands = L.snapshot_landings(records).persist()
+    days = [r[0] for r in cands.select("snapshot_date").distinct().collect()]
+    if days:
+        write_by_day(cands, log_root, batch_id)
+    records.unpersist()
+    cands.unpersist()
+    prev_name = _previous_version(spark, view, batch_id)
+    prev = spark.table(prev_name) if prev_name else initial_state(base_dim)
+    if days:
+        touched = read_days(spark, log_root, days)
+        mine = touched.where(F.col("batch_id") == batch_id).drop("batch_id")
+        earlier = touched.where(F.col("batch_id") < batch_id).drop("batch_id")
+        full = spark.read.parquet(log_root).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        nxt, cached = advance(spark, prev, base_dim, mine, earlier, full, days)
+    else:
+        nxt, cached = prev, []
+    version = f"{view}__b{batch_id}"
+    catalog.write_keyed_table(nxt.select(*DIMENSION_COLUMNS, *ORIGIN), version, buckets=buckets)
+    for df in cached:
+        df.unpersist()
+    cols = ", ".join(f"`{c}`" for c in DIMENSION_COLUMNS)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {cols} FROM {version}")
+
+
 def stream_upsert(spark: SparkSession, source: str, base_dim: DataFrame, work: str, checkpoint: str,
                   view: str, buckets: int = 8, files_per_batch: int = 1) -> DataFrame:
     """Keep the track dimension current as landings arrive; returns the view."""
-    from chartflow.streaming.jobs import _run, landing_stream, read_days, write_by_day
-
-    log_root = f"{work}/candidates"
+    from chartflow.streaming.jobs import _run, landing_stream
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # One micro-batch is bounded by the trigger, so its parsed records are cached
-        # for the writes below instead of parsing the batch twice.
-        records = L.landing_records(L.inspect_landings(batch)).persist()
-        L.quarantined_records(records).write.mode("overwrite").parquet(f"{work}/quarantine/batch_id={batch_id}")
-        cands = L.snapshot_landings(records).persist()
-        days = [r[0] for r in cands.select("snapshot_date").distinct().collect()]
-        if days:
-            write_by_day(cands, log_root, batch_id)
-        records.unpersist()
-        cands.unpersist()
-        prev_name = _previous_version(spark, view, batch_id)
-        prev = spark.table(prev_name) if prev_name else initial_state(base_dim)
-        if days:
-            touched = read_days(spark, log_root, days)
-            mine = touched.where(F.col("batch_id") == batch_id).drop("batch_id")
-            earlier = touched.where(F.col("batch_id") < batch_id).drop("batch_id")
-            full = spark.read.parquet(log_root).where(F.col("batch_id") <= batch_id).drop("batch_id")
-            nxt, cached = advance(spark, prev, base_dim, mine, earlier, full, days)
-        else:
-            nxt, cached = prev, []
-        version = f"{view}__b{batch_id}"
-        catalog.write_keyed_table(nxt.select(*DIMENSION_COLUMNS, *ORIGIN), version, buckets=buckets)
-        for df in cached:
-            df.unpersist()
-        cols = ", ".join(f"`{c}`" for c in DIMENSION_COLUMNS)
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {cols} FROM {version}")
+        apply_batch(spark, batch, batch_id, base_dim, work, view, buckets)
 
     _run(landing_stream(spark, source, files_per_batch).writeStream.foreachBatch(upsert), checkpoint)
     return spark.table(view)

@@ -188,3 +188,21 @@ def test_command_line_runs_a_job(spark, tmp_path):
                     os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), str(out), "--master", "local[2]"],
                    check=True, env=env, capture_output=True, timeout=600)
     assert spark.read.parquet(str(out)).count() > 0
+
+
+def test_replayed_micro_batch_changes_nothing(spark, workspace):
+    from chartflow.streaming.upsert import apply_batch
+
+    root, db = workspace
+    all_rows = landings_rows()
+    first, second = all_rows[:6], all_rows[6:]
+    view = f"{db}.dim_replay"
+    apply_batch(spark, spark.createDataFrame(first, LANDING_SCHEMA), 0, base_dim(spark), f"{root}/w", view)
+    apply_batch(spark, spark.createDataFrame(second, LANDING_SCHEMA), 1, base_dim(spark), f"{root}/w", view)
+    once = rows(spark.table(view))
+    apply_batch(spark, spark.createDataFrame(second, LANDING_SCHEMA), 1, base_dim(spark), f"{root}/w", view)
+    assert rows(spark.table(view)) == once
+    landings = spark.createDataFrame(all_rows, LANDING_SCHEMA)
+    want = rows(loads.dimension_from_chart(
+        base_dim(spark), loads.L.snapshot_chart_rows(loads.L.inspect_landings(landings))))
+    assert once == want

@@ -256,6 +256,16 @@ def approx_popularity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return summary.approx_popularity_quantiles(chart(spark, data_dir))
 
 
+def artist_debuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each artist's first charted day, with the playlists and best position of that day."""
+    return summary.artist_debuts(chart(spark, data_dir))
+
+
+def snapshot_artist_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot: named entries, distinct artists and the top artist's share."""
+    return summary.snapshot_artist_diversity(chart(spark, data_dir))
+
+
 # --- chart movement ------------------------------------------------------------
 
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:

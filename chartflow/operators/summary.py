@@ -162,3 +162,22 @@ def approx_popularity_quantiles(chart: DataFrame, accuracy: int = 1000) -> DataF
         "playlist_id", "n_rated",
         F.col("_q")[0].cast("double").alias("p50"),
         F.col("_q")[1].cast("double").alias("p90"))
+
+
+def artist_debuts(chart: DataFrame) -> DataFrame:
+    """Each artist's first charted day, with the playlists and best position of that day."""
+    per_day = named(chart).groupBy("artist_name", "snapshot_date").agg(
+        F.count_distinct("playlist_id").alias("n_playlists"), F.min("item_pos").alias("best_pos"))
+    first = F.min(F.struct("snapshot_date", "n_playlists", "best_pos"))
+    return per_day.groupBy("artist_name").agg(first.alias("_d")).select(
+        "artist_name", F.col("_d.snapshot_date").alias("debut_day"),
+        F.col("_d.n_playlists").alias("n_playlists"), F.col("_d.best_pos").cast("int").alias("best_pos"))
+
+
+def snapshot_artist_diversity(chart: DataFrame) -> DataFrame:
+    """Per snapshot: named entries, distinct artists and the largest single artist's share."""
+    counts = count_by_artist(chart, by=SNAPSHOT_KEY)
+    return counts.groupBy(*SNAPSHOT_KEY).agg(
+        F.sum("cantidad").alias("n_named"), F.count(F.lit(1)).alias("n_artists"),
+        F.max("cantidad").alias("_top")).select(
+        *SNAPSHOT_KEY, "n_named", "n_artists", (F.col("_top") / F.col("n_named")).alias("top_share"))

@@ -15,7 +15,7 @@ READ_ONLY = [
     "preview_summary_rows", "top_artists_per_day", "artist_footprint", "artist_rolling_7day_entries",
     "weekly_artist_summary", "artist_share_per_snapshot", "popularity_stats_by_artist",
     "heavy_hitter_artists_approx", "approx_distinct_tracks_per_artist", "approx_distinct_tracks_per_day",
-    "approx_popularity_quantiles", "position_changes", "chart_dropouts", "snapshot_turnover", "track_chart_runs",
+    "approx_popularity_quantiles", "artist_debuts", "snapshot_artist_diversity", "position_changes", "chart_dropouts", "snapshot_turnover", "track_chart_runs",
     "track_peak_positions", "chart_new_entries", "track_reach_per_day", "popularity_trend_per_track",
     "render_html_reports", "dimension_as_of_date", "replay_daily_merges_preserve_created",
     "dimension_history_scd2",

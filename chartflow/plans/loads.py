@@ -70,7 +70,7 @@ def write_quarantine(df: DataFrame, path: str) -> None:
 
 def daily_load(spark: SparkSession, landings: DataFrame, dim: DataFrame, day, db: str,
                quarantine: str, staging: str = "stg_tracks", dimension: str = "dim_tracks",
-               buckets: int = 8) -> tuple[DataFrame, DataFrame]:
+               buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Load one snapshot day; returns ``(published dimension, artist summary of the day)``.
 
     ``db`` must hold the staging table (``create_chart_tables``); the new
@@ -131,7 +131,7 @@ def write_chart_days(spark: SparkSession, chart: DataFrame, table: str, start, e
 
 def backfill(spark: SparkSession, landings: DataFrame, dim: DataFrame, start, end, db: str,
              quarantine: str, dimension: str = "dim_tracks", chart_table: str = "chart_rows",
-             buckets: int = 8) -> DataFrame:
+             buckets: int | None = None) -> DataFrame:
     """Apply every day of ``[start, end]`` to ``dim`` in one pass; returns the published dimension."""
     records = parsed_records(span_landings(landings, start, end))
     write_quarantine(L.quarantined_records(records), f"{quarantine}/documents")
@@ -152,7 +152,7 @@ def backfill_artist_summaries(spark: SparkSession, chart: DataFrame, path: str)
 
 def backfill_snapshots(spark: SparkSession, landings: DataFrame, dim: DataFrame, start, end, db: str,
                        quarantine: str, summaries: str, dimension: str = "dim_tracks",
-                       chart_table: str = "chart_rows", buckets: int = 8) -> tuple[DataFrame, DataFrame]:
+                       chart_table: str = "chart_rows", buckets: int | None = None) -> tuple[DataFrame, DataFrame]:
     """The catch-up run: backfill the dimension and write per-day artist summaries of the span.
 
     Returns ``(published dimension, summaries read back)``; both come from

@@ -65,7 +65,7 @@ def _store_batch(batch: DataFrame, batch_id: int, store: str) -> list:
 
 
 def stream_upsert(spark: SparkSession, source: str, base_dim: DataFrame, store: str,
-                  checkpoint: str, view: str, buckets: int = 8, files_per_batch: int = 1) -> DataFrame:
+                  checkpoint: str, view: str, buckets: int | None = None, files_per_batch: int = 1) -> DataFrame:
     """Keep the track dimension current as landings arrive; returns the published view.
 
     See ``chartflow.streaming.upsert``: each micro-batch publishes a new

@@ -155,7 +155,7 @@ def _previous_version(spark: SparkSession, view: str, batch_id: int) -> str | No
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base_dim: DataFrame, work: str,
-                view: str, buckets: int = 8) -> None:
+                view: str, buckets: int | None = None) -> None:
     """Apply one micro-batch of landings and publish version ``<view>__b<batch_id>``.
 
     Calling it again with the same batch and id (a replay) rewrites the same
@@ -193,7 +193,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base_dim:
 
 
 def stream_upsert(spark: SparkSession, source: str, base_dim: DataFrame, work: str, checkpoint: str,
-                  view: str, buckets: int = 8, files_per_batch: int = 1) -> DataFrame:
+                  view: str, buckets: int | None = None, files_per_batch: int = 1) -> DataFrame:
     """Keep the track dimension current as landings arrive; returns the view."""
     from chartflow.streaming.jobs import _run, landing_stream
 

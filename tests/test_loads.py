@@ -206,3 +206,22 @@ def test_replayed_micro_batch_changes_nothing(spark, workspace):
     want = rows(loads.dimension_from_chart(
         base_dim(spark), loads.L.snapshot_chart_rows(loads.L.inspect_landings(landings))))
     assert once == want
+
+
+def test_merge_against_bucketed_dimension_moves_only_the_batch(spark, workspace):
+    from chartflow.operators.merge import merge_upsert
+
+    root, db = workspace
+    dim = catalog.write_keyed_table(base_dim(spark), f"{db}.keyed")
+    stg = spark.createDataFrame([("AAAAA", "n", "a", "al", "2020", "9"), ("NEW01", "n", "a", "al", "2020", "1")],
+                                "track_id string, track_name string, artist_name string, album_name string, "
+                                "album_release_date string, album_popularity string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = merge_upsert(dim, stg, now=dt.datetime(2024, 4, 1))
+        out.collect()
+        plan = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+    assert out.count() == 5

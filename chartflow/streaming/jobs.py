@@ -122,29 +122,33 @@ def stream_late_landing_alerts(spark: SparkSession, source: str, store: str, ale
                                checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Flag landings that arrive a day or more after their snapshot day.
 
-    ``had_snapshot_before`` tells whether the same playlist and day already
-    had an earlier landing, judged against every landing stored so far.
+    ``had_snapshot_before`` tells whether the same playlist and day has a
+    landing with an earlier ``landed_at``. Each batch re-flags the late
+    landings of the playlist-days it touches, and the final flag is the
+    latest (largest) one, so the answer does not depend on arrival order.
     """
     def flag(batch: DataFrame, batch_id: int) -> None:
         meta = batch.select("doc_id", "playlist_id", "snapshot_date", "landed_at").dropDuplicates(["doc_id"])
         meta = meta.persist()
-        if not _days(meta):
+        days = _days(meta)
+        if not days:
             meta.unpersist()
             return
         write_by_day(meta, store, batch_id)
-        meta.unpersist()
-        late = (meta.withColumn("lateness_days", lateness_days()).where(F.col("lateness_days") >= 1))
-        days = _days(late)
-        if not days:
-            return
-        stored = read_days(spark, store, days).drop("batch_id")
-        first = (stored.join(late.select("playlist_id", "snapshot_date").distinct(),
-                             ["playlist_id", "snapshot_date"], "left_semi")
-                 .groupBy("playlist_id", "snapshot_date").agg(F.min("landed_at").alias("_first")))
+        keys = meta.select("playlist_id", "snapshot_date").distinct()
+        # Every landing so far of the playlist-days this batch touched: a landing that
+        # arrives out of order can turn an earlier alert's flag on, so all late
+        # landings of those playlist-days are re-flagged.
+        scope = read_days(spark, store, days).drop("batch_id").join(keys, ["playlist_id", "snapshot_date"],
+                                                                    "left_semi")
+        late = (scope.withColumn("lateness_days", lateness_days()).where(F.col("lateness_days") >= 1)
+                .dropDuplicates(["doc_id"]))
+        first = scope.groupBy("playlist_id", "snapshot_date").agg(F.min("landed_at").alias("_first"))
         out = late.join(first, ["playlist_id", "snapshot_date"], "left").select(
             "doc_id", "playlist_id", "snapshot_date", "landed_at", "lateness_days",
             F.coalesce(F.col("_first") < F.col("landed_at"), F.lit(False)).alias("had_snapshot_before"))
         out.write.mode("overwrite").parquet(f"{alerts}/batch_id={batch_id}")
+        meta.unpersist()
 
     _run(landing_stream(spark, source, files_per_batch).writeStream.foreachBatch(flag), checkpoint)
     found = spark.read.parquet(alerts)

@@ -225,3 +225,28 @@ def test_merge_against_bucketed_dimension_moves_only_the_batch(spark, workspace)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1
     assert out.count() == 5
+
+
+def test_stream_counts_quarantine_and_alerts_match_batch_results(spark, workspace):
+    from chartflow.operators import landings as L
+    from chartflow.operators.summary import count_by_artist
+
+    root, db = workspace
+    all_rows = landings_rows()
+    landings = spark.createDataFrame(all_rows, LANDING_SCHEMA)
+    src = _stream_source(spark, root, all_rows[:7], 2)
+    counts = streams.stream_artist_counts(spark, src, f"{root}/cs", f"{root}/cck", f"{db}.counts")
+    _stream_source(spark, root, all_rows[7:], 2)
+    counts = streams.stream_artist_counts(spark, src, f"{root}/cs", f"{root}/cck", f"{db}.counts")
+    ins = L.inspect_landings(landings)
+    want = count_by_artist(L.snapshot_chart_rows(ins), by=["snapshot_date", "playlist_id"])
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, want.select(*counts.columns).collect()))
+
+    bad = streams.stream_quarantine(spark, src, f"{root}/q", f"{root}/qck")
+    assert sorted((r.doc_id, r.reason) for r in bad.collect()) == sorted(
+        (r.doc_id, r.reason) for r in L.validate_documents(ins).collect())
+    assert all(r.body for r in bad.collect())
+
+    alerts = streams.stream_late_landing_alerts(spark, src, f"{root}/as", f"{root}/al", f"{root}/ack")
+    got = {r.doc_id: (r.lateness_days, r.had_snapshot_before) for r in alerts.collect()}
+    assert got == {999: (8, True), 1000: (7, True)}

@@ -73,12 +73,26 @@ def line_table(docs: DataFrame, min_words: int) -> DataFrame:
             .mapInArrow(run, "doc_id long, line long, key long, fingerprint long"))
 
 
+def _shared_start(a: str, b: str) -> int:
+    """Characters that both texts begin with."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return low
+
+
+def _differing(a: str, b: str) -> tuple[str, str]:
+    """Both texts without what they share at the start and at the end."""
+    start = _shared_start(a, b)
+    a, b = a[start:], b[start:]
+    end = _shared_start(a[::-1], b[::-1])
+    return a[:len(a) - end], b[:len(b) - end]
+
+
 def edit_distance(a: str, b: str) -> int:
     """Levenshtein distance, a whole column of the table at once in the bits of an integer."""
-    start = next((i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y), min(len(a), len(b)))
-    a, b = a[start:], b[start:]
-    end = next((i for i, (x, y) in enumerate(zip(a[::-1], b[::-1], strict=False)) if x != y), min(len(a), len(b)))
-    a, b = a[:len(a) - end], b[:len(b) - end]
+    a, b = _differing(a, b)
     if not a or not b:
         return len(a) + len(b)
     where: dict[str, int] = {}
@@ -98,8 +112,9 @@ def edit_distance(a: str, b: str) -> int:
 
 def similar(a: str, b: str, least: float) -> bool:
     """Whether at least the share ``least`` of the longer text is left untouched by the edits."""
-    longer = max(len(a), len(b))
-    return abs(len(a) - len(b)) <= (1 - least) * longer and edit_distance(a, b) <= (1 - least) * longer
+    most = (1 - least) * max(len(a), len(b))
+    a, b = _differing(a, b)
+    return max(len(a), len(b)) <= most or abs(len(a) - len(b)) <= most and edit_distance(a, b) <= most
 
 
 def _block(prints: np.ndarray, block: tuple[int, int]) -> np.ndarray:
@@ -107,42 +122,52 @@ def _block(prints: np.ndarray, block: tuple[int, int]) -> np.ndarray:
 
 
 def _runs(prints: np.ndarray, first_block: int):
-    """Positions of the fingerprints that agree in a further block, for each block after ``first_block``."""
-    for block in BLOCKS[first_block + 1:]:
-        values = _block(prints, block)
+    """For each block after ``first_block``: its number, the positions ordered by its value, and where values change."""
+    for number in range(first_block + 1, len(BLOCKS)):
+        values = _block(prints, BLOCKS[number])
         order = np.argsort(values, kind="stable")
-        cuts = np.flatnonzero(np.diff(values[order])) + 1
-        starts, ends = np.append(0, cuts), np.append(cuts, len(order))
-        for i in np.flatnonzero(ends - starts > 1):
-            yield order[starts[i]:ends[i]]
+        yield number, order, np.concatenate([[0], np.flatnonzero(np.diff(values[order])) + 1, [len(order)]])
 
 
 def with_neighbour(prints: np.ndarray, first_block: int) -> np.ndarray:
     """Which fingerprints have another one within ``MAX_BITS`` bits."""
     found = np.zeros(len(prints), bool)
-    for run in _runs(prints, first_block):
-        open_ = run[~found[run]]
-        while len(open_):
-            near = run[np.bitwise_count(prints[run] ^ prints[open_[0]]) <= MAX_BITS]
-            found[near] |= len(near) > 1
-            open_ = open_[1:][~found[open_[1:]]]
+    for _, order, cuts in _runs(prints, first_block):
+        close = np.bitwise_count(prints[order[1:]] ^ prints[order[:-1]]) <= MAX_BITS
+        found[order[1:][close]] = found[order[:-1][close]] = True
+        for i in np.flatnonzero(np.diff(cuts) > 2):  # next to each other isn't all in longer runs
+            run = order[cuts[i]:cuts[i + 1]]
+            open_ = run[~found[run]]
+            while len(open_):
+                near = run[np.bitwise_count(prints[run] ^ prints[open_[0]]) <= MAX_BITS]
+                found[near] |= len(near) > 1
+                open_ = open_[1:][~found[open_[1:]]]
     return found
 
 
 def verified_links(prints: np.ndarray, texts: list[str], first_block: int, least: float) -> list[tuple[int, int]]:
-    """Links that connect all similar texts: every text found is asked once for those not found yet."""
+    """Links that connect all similar texts: every text found is asked once for those not found yet.
+
+    Two texts are compared only where the first two blocks they agree in are
+    the ones at hand, so each pair comes up in one place.
+    """
     links = []
-    for run in _runs(prints, first_block):
-        waiting, asking = run, []
-        while len(waiting):
-            if not asking:
-                asking, waiting = [waiting[0]], waiting[1:]
-            one = asking.pop()
-            near = np.bitwise_count(prints[waiting] ^ prints[one]) <= MAX_BITS
-            near[near] = [similar(texts[one], texts[i], least) for i in waiting[near]]
-            links += [(int(one), int(i)) for i in waiting[near]]
-            asking += waiting[near].tolist()
-            waiting = waiting[~near]
+    for number, order, cuts in _runs(prints, first_block):
+        earlier = [BLOCKS[b] for b in range(number) if b != first_block]
+        for i in np.flatnonzero(np.diff(cuts) > 1):
+            waiting, asking = order[cuts[i]:cuts[i + 1]], []
+            while len(waiting):
+                if not asking:
+                    asking, waiting = [waiting[0]], waiting[1:]
+                one = asking.pop()
+                changed = prints[waiting] ^ prints[one]
+                near = np.bitwise_count(changed) <= MAX_BITS
+                for block in earlier:
+                    near &= _block(changed, block) != 0
+                near[near] = [similar(texts[one], texts[k], least) for k in waiting[near]]
+                links += [(int(one), int(k)) for k in waiting[near]]
+                asking += waiting[near].tolist()
+                waiting = waiting[~near]
     return links
 
 

@@ -29,10 +29,23 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        self.marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, dtype="<u4").tobytes()
+                      for m in ".,;:!?"}
 
-    def _encode(self, chunks: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+    def _encode(self, chunks: list[str]) -> dict[str, bytes]:
+        """The ids of new chunks; a mark after a letter is a token of its own, so it is split off first."""
+        marked = {c: c[:-1] for c in chunks if len(c) > 1 and c[-1] in self.marks and c[-2].isalpha()}
+        found = {c: self.known[c] for c in marked.values() if c in self.known}
+        fresh = list({marked.get(c, c) for c in chunks}.difference(found))
+        encoded = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
+        sizes = [len(e) for e in encoded]
+        ids = np.array([i for e in encoded for i in e.ids], dtype="<u4").tobytes()
+        at = 0
+        for chunk, size in zip(fresh, sizes, strict=True):
+            found[chunk] = ids[at:at + 4 * size]
+            at += 4 * size
+        found |= {c: found[stem] + self.marks[c[-1]] for c, stem in marked.items()}
+        return found
 
     def ids_of(self, chunks: list[str]) -> list[bytes]:
         """The little-endian 32-bit ids of each chunk."""
@@ -40,13 +53,13 @@ class ChunkEncoder:
         fresh = [c for c in set(chunks) if c not in known]
         if not fresh:
             return [known[c] for c in chunks]
-        found = dict(zip(fresh, self._encode(fresh), strict=True))
+        found = self._encode(fresh)
         if len(known) + len(fresh) > MEMORY_CHUNKS:
             known.clear()
         out = [found[c] if c in found else known.get(c) for c in chunks]
         if None in out:  # the memory was emptied just now
             lost = list({c for c, ids in zip(chunks, out, strict=True) if ids is None})
-            found |= zip(lost, self._encode(lost), strict=True)
+            found |= self._encode(lost)
             out = [found[c] for c in chunks]
         known.update((c, ids) for c, ids in found.items() if len(c) <= MEMORY_CHARS)
         return out

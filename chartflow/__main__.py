@@ -20,8 +20,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job")
     parser.add_argument("data_dir")
     parser.add_argument("output_dir")
-    parser.add_argument("--master", default="local[*]")
-    parser.add_argument("--shuffle-partitions", type=int, default=8)
+    parser.add_argument("--master")
+    parser.add_argument("--shuffle-partitions", type=int)
     args = parser.parse_args(argv)
     job = getattr(jobs, args.job, None)
     if job is None or args.job.startswith("_"):

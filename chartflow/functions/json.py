@@ -15,18 +15,24 @@ from chartflow.schemas import TRACKS_DDL
 
 
 def parse_body(body: Column) -> Column:
-    """JSON text to VARIANT; NULL for a null body or text that is not JSON."""
-    return F.try_parse_json(body)
+    """JSON text to a VARIANT array of the body and an end mark; NULL for a null body or text that is not JSON.
+
+    Parsing stops after the first complete value, so a body alone would hide
+    any text behind it. Inside an array such text breaks the syntax or shifts
+    the end mark.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
 
 
 def is_json_object(body: Column, parsed: Column) -> Column:
-    """True when the text parsed and its top-level value is an object."""
-    return parsed.isNotNull() & body.rlike(r"^\s*\{")
+    """True when the whole text is one JSON object."""
+    ends = F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == "end", F.lit(False))
+    return parsed.isNotNull() & body.rlike(r"^\s*\{") & ends & F.try_variant_get(parsed, "$[2]", "variant").isNull()
 
 
 def playlist_items(parsed: Column) -> Column:
     """``tracks.items`` as ARRAY<VARIANT>; NULL unless it is an array."""
-    return F.try_variant_get(parsed, "$.tracks.items", "array<variant>")
+    return F.try_variant_get(parsed, "$[0].tracks.items", "array<variant>")
 
 
 def playlist_tracks(parsed: Column) -> Column:
@@ -34,7 +40,7 @@ def playlist_tracks(parsed: Column) -> Column:
 
     NULL when the value has no object ``tracks``.
     """
-    return F.try_variant_get(parsed, "$.tracks", TRACKS_DDL)
+    return F.try_variant_get(parsed, "$[0].tracks", TRACKS_DDL)
 
 
 def parse_playlist_json(body: Column) -> Column:
@@ -54,7 +60,7 @@ ITEM_PROBE_DDL = (
 
 def probed_items(parsed: Column) -> Column:
     """``tracks.items`` cast once to the probe layout; NULL unless it is an array."""
-    return F.try_variant_get(parsed, "$.tracks.items", ITEM_PROBE_DDL)
+    return F.try_variant_get(parsed, "$[0].tracks.items", ITEM_PROBE_DDL)
 
 
 def _absent_or_null(value: Column) -> Column:

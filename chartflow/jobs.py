@@ -93,8 +93,9 @@ def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid landings with their first reason; the full rows are quarantined with their bodies."""
     ins = inspected(spark, data_dir)
     root = scratch_path(spark, "quarantine")
-    loads.write_quarantine(L.quarantined_documents(ins), root)
-    return spark.read.parquet(root).select("doc_id", "playlist_id", "snapshot_date", "reason", "bad_pos")
+    invalid = L.quarantined_documents(ins)
+    loads.write_quarantine(invalid, root)
+    return spark.read.schema(invalid.schema).parquet(root).select("doc_id", "playlist_id", "snapshot_date", "reason", "bad_pos")
 
 
 def item_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,17 +238,17 @@ def popularity_stats_by_artist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_hitter_artists_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Artists with at least one percent of all named entries (frequent-items sketch)."""
+    """Artists with at least one percent of all named entries."""
     return summary.heavy_hitter_artists(chart(spark, data_dir))
 
 
 def approx_distinct_tracks_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog estimate of distinct tracks per artist."""
+    """Estimate of distinct tracks per artist."""
     return summary.approx_distinct_tracks_per_artist(chart(spark, data_dir))
 
 
 def approx_distinct_tracks_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog estimate of distinct tracks per day, with exact row counts."""
+    """Estimate of distinct tracks per day, with exact row counts."""
     return summary.approx_distinct_tracks_per_day(chart(spark, data_dir))
 
 
@@ -323,9 +324,9 @@ def daily_artist_report(spark: SparkSession, data_dir: str, day: dt.date = REPOR
     snaps = L.snapshot_landings(L.landing_records(L.inspect_landings(landings)))
     quality.require_columns(L.explode_snapshots(snaps), ["artist_name"])
     path = scratch_path(spark, "reports")
-    (render_snapshot_reports(snaps).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(path))
-    return spark.read.parquet(path).select("snapshot_date", "playlist_id", "subject", "html")
+    reports = render_snapshot_reports(snaps)
+    catalog.write_partitioned(reports, path, ["snapshot_date"])
+    return spark.read.schema(reports.schema).parquet(path).select("snapshot_date", "playlist_id", "subject", "html")
 
 
 # --- staging and merge -----------------------------------------------------------

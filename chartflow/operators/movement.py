@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartflow.sources.tables import broadcast_if_small
+from chartflow.functions.arrays import let, run_starts
 
 
 def snapshot_sequence(snapshot_rows: DataFrame) -> DataFrame:
@@ -34,9 +34,9 @@ def snapshot_sequence(snapshot_rows: DataFrame) -> DataFrame:
 
 def distinct_positions(chart: F.Column) -> F.Column:
     """Distinct track ids of one chart array with their first 1-based positions."""
-    ids = F.transform(chart, lambda x: x["full_track_id"])
-    return F.transform(F.array_distinct(ids), lambda t: F.struct(
-        t.alias("full_track_id"), F.array_position(ids, t).cast("int").alias("pos")))
+    places = F.sort_array(F.transform(chart, lambda x, i: F.struct(
+        x["full_track_id"].alias("full_track_id"), (i + 1).alias("pos"))))
+    return let(places, lambda p: F.transform(run_starts(p, lambda x: x["full_track_id"]), lambda i: p[i]))
 
 
 def appearances(snapshot_rows: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -159,14 +159,9 @@ def chart_new_entries(chart: DataFrame) -> DataFrame:
         F.col("_d.n_playlists").alias("n_playlists"), F.col("_d.best_pos").cast("int").alias("best_pos"))
 
 
-def track_reach_per_day(chart: DataFrame, playlists: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
-    """Playlists and distinct markets charting each track each day.
-
-    The playlist catalogue (two narrow columns) is broadcast when its row
-    count, checked first, is at most ``max_broadcast_rows``; otherwise it is
-    a shuffled join, where adaptive skew handling splits a hot playlist.
-    """
-    markets = broadcast_if_small(playlists.select("playlist_id", "market"), max_broadcast_rows)
+def track_reach_per_day(chart: DataFrame, playlists: DataFrame) -> DataFrame:
+    """Playlists and distinct markets charting each track each day."""
+    markets = playlists.select("playlist_id", "market")
     pos = positions(chart).join(markets, "playlist_id", "left")
     return pos.groupBy("snapshot_date", "full_track_id").agg(
         F.count(F.lit(1)).alias("n_playlists"),

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartflow.functions.arrays import let, run_starts
 from chartflow.functions.text import html_escape
 from chartflow.schemas import REPORT_SUBJECT
 
@@ -53,9 +54,10 @@ def artist_counts_in_chart(chart: F.Column) -> F.Column:
     Counted inside the row, so a snapshot's report needs no shuffle beyond
     the one that picked the snapshot; the work is bounded by one chart's length.
     """
-    names = F.array_sort(F.filter(F.transform(chart, lambda x: x["artist_name"]), lambda n: n.isNotNull()))
-    return F.transform(F.array_distinct(names), lambda n: F.struct(
-        n.alias("artist_name"), F.size(F.filter(names, lambda m: m == n)).cast("bigint").alias("cantidad")))
+    names = F.sort_array(F.filter(F.transform(chart, lambda x: x["artist_name"]), lambda n: n.isNotNull()))
+    return let(names, lambda n: let(run_starts(n), lambda starts: F.transform(starts, lambda at, k: F.struct(
+        n[at].alias("artist_name"),
+        (F.coalesce(F.get(starts, k + 1), F.size(n)) - at).cast("bigint").alias("cantidad")))))
 
 
 def render_snapshot_reports(snapshot_rows: DataFrame, subject: str = REPORT_SUBJECT) -> DataFrame:

@@ -114,39 +114,38 @@ def popularity_stats_by_artist(chart: DataFrame) -> DataFrame:
     )
 
 
-def heavy_hitter_artists(chart: DataFrame, share: float = 0.01, max_tracked: int = 100_000) -> DataFrame:
-    """Artists holding at least ``share`` of all named entries, with estimated counts.
-
-    One global aggregate: a frequent-items sketch (``approx_top_k``, which
-    tracks up to ``max_tracked`` items per task and merges sketches, so no
-    task sees more than a bounded summary) and the exact total ``N``. Counts
-    are exact while the distinct artists fit the sketch; beyond that their
-    error is at most ``3.5 N / max_tracked``, and the cut is lowered by that
-    bound so no artist at or above the share is missed.
+def heavy_hitter_artists(chart: DataFrame, share: float = 0.01, groups: int = 1024) -> DataFrame:
+    """Artists holding at least ``share`` of all named entries, with their counts.
+
+    Who holds that share of everything also holds it of any group of artists.
+    So artists are dealt over ``groups``, and only each group's few large ones
+    go on, the first of them with the group's total.
     """
-    k = int(1 / share) * 2
-    named_rows = named(chart)
-    agg = named_rows.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.expr(f"approx_top_k(artist_name, {k}, {int(max_tracked)})").alias("_top"))
-    slack = 3.5 / max_tracked
-    items = agg.select("_n", F.explode("_top").alias("_t"))
-    return items.where(F.col("_t.count") >= (F.lit(share) - F.lit(slack)) * F.col("_n")).select(
-        F.col("_t.item").alias("artist_name"), F.col("_t.count").cast("double").alias("est_count"))
-
-
-def approx_distinct_tracks_per_artist(chart: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct tracks per artist (relative std. error ``rsd``)."""
-    return named(chart).groupBy("artist_name").agg(
-        F.approx_count_distinct("full_track_id", rsd).cast("double").alias("n_tracks_est"))
+    counts = (named(chart).groupBy("artist_name").agg(F.count("*").cast("double").alias("est_count"))
+              .withColumn("_group", F.pmod(F.xxhash64("artist_name"), F.lit(groups))))
+    group = Window.partitionBy("_group")
+    large = counts.select(
+        "artist_name", "est_count", F.sum("est_count").over(group).alias("_of_group"),
+        F.row_number().over(group.orderBy(F.desc("est_count"), "artist_name")).alias("_place"),
+    ).where((F.col("est_count") >= share * F.col("_of_group")) | (F.col("_place") == 1))
+    total = F.sum(F.when(F.col("_place") == 1, F.col("_of_group"))).over(Window.partitionBy())
+    return large.withColumn("_total", total).where(F.col("est_count") >= share * F.col("_total")).select("artist_name", "est_count")
+
+
+def distinct_estimate(column: str, bits: int = 14) -> Column:
+    """Estimated distinct values, exact for small sets; the standard error of large ones is 0.8% at 14 bits."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, bits)), F.lit(0)).cast("double")
 
 
-def approx_distinct_tracks_per_day(chart: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct tracks per day, with the exact row count."""
+def approx_distinct_tracks_per_artist(chart: DataFrame) -> DataFrame:
+    """Estimated distinct tracks per artist."""
+    return named(chart).groupBy("artist_name").agg(distinct_estimate("full_track_id").alias("n_tracks_est"))
+
+
+def approx_distinct_tracks_per_day(chart: DataFrame) -> DataFrame:
+    """Estimated distinct tracks per day, with the exact row count."""
     return chart.groupBy("snapshot_date").agg(
-        F.approx_count_distinct("full_track_id", rsd).cast("double").alias("n_tracks_est"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
+        distinct_estimate("full_track_id").alias("n_tracks_est"), F.count(F.lit(1)).alias("n_rows"))
 
 
 def approx_popularity_quantiles(chart: DataFrame, accuracy: int = 1000) -> DataFrame:

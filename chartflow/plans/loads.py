@@ -64,8 +64,8 @@ def dimension_from_chart(dim: DataFrame, chart: DataFrame, preserve_created_at:
 
 
 def write_quarantine(df: DataFrame, path: str) -> None:
-    """Append set-aside rows under ``path``, partitioned by day."""
-    df.write.mode("append").partitionBy("snapshot_date").parquet(path)
+    """Store set-aside rows under ``path``, replacing those of the same days."""
+    catalog.write_partitioned(df, path, ["snapshot_date"])
 
 
 def daily_load(spark: SparkSession, landings: DataFrame, dim: DataFrame, day, db: str,
@@ -100,8 +100,9 @@ def parsed_records(landings: DataFrame) -> DataFrame:
     """
     spark = landings.sparkSession
     path = scratch_path(spark, "records")
-    L.landing_records(L.inspect_landings(landings)).write.parquet(path)
-    return spark.read.parquet(path)
+    records = L.landing_records(L.inspect_landings(landings))
+    records.write.parquet(path)
+    return spark.read.schema(records.schema).parquet(path)
 
 
 def span_landings(landings: DataFrame, start, end) -> DataFrame:
@@ -118,7 +119,7 @@ def write_chart_days(spark: SparkSession, chart: DataFrame, table: str, start, e
     ordered = chart.select(*cols)
     if not spark.catalog.tableExists(table):
         ordered.where(F.lit(False)).write.partitionBy("snapshot_date").format("parquet").saveAsTable(table)
-    ordered.hint("rebalance", "snapshot_date").write.insertInto(table, overwrite=True)
+    catalog.replace_partitions(ordered.hint("rebalance", "snapshot_date"), table)
     start, end = as_date(start), as_date(end)
     present = {r[0] for r in spark.table(table).where(
         F.col("snapshot_date").between(F.lit(start), F.lit(end))).select("snapshot_date").distinct().collect()}
@@ -137,6 +138,7 @@ def backfill(spark: SparkSession, landings: DataFrame, dim: DataFrame, start, en
     write_quarantine(L.quarantined_records(records), f"{quarantine}/documents")
     chart = write_chart_days(spark, L.records_snapshot_chart(records), f"{db}.{chart_table}", start, end)
     chart = chart.where(F.col("snapshot_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
+    write_quarantine(accepted_rows(chart)[1], f"{quarantine}/rows")
     new_dim = dimension_from_chart(dim, chart).select(*DIMENSION_COLUMNS)
     catalog.publish_version(new_dim, f"{db}.{dimension}", buckets=buckets)
     return spark.table(f"{db}.{dimension}")
@@ -145,9 +147,8 @@ def backfill(spark: SparkSession, landings: DataFrame, dim: DataFrame, start, en
 def backfill_artist_summaries(spark: SparkSession, chart: DataFrame, path: str) -> DataFrame:
     """Per-day, per-playlist artist counts written as day partitions (only the days present)."""
     counts = count_by_artist(chart, by=["snapshot_date", "playlist_id"])
-    (counts.hint("rebalance", "snapshot_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(path))
-    return spark.read.parquet(path).select("snapshot_date", "playlist_id", "artist_name", "cantidad")
+    catalog.write_partitioned(counts, path, ["snapshot_date"])
+    return spark.read.schema(counts.schema).parquet(path).select("snapshot_date", "playlist_id", "artist_name", "cantidad")
 
 
 def backfill_snapshots(spark: SparkSession, landings: DataFrame, dim: DataFrame, start, end, db: str,

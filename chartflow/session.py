@@ -17,16 +17,19 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "chartflow",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(master: str | None = None, app: str = "chartflow",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session configured the way the jobs expect.
 
-    On a cluster, pass the cluster's master and leave shuffle partitions to
-    the deployment (AQE coalesces them at run time).
+    The master and the number of shuffle partitions stay as the deployment
+    has set them unless they are given here.
     """
-    builder = SparkSession.builder.master(master).appName(app)
+    builder = SparkSession.builder.appName(app)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -39,12 +42,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses the cluster's ``spark.checkpoint.dir`` or a directory already set on
-    the context; only when neither is set (local runs, tests) a fresh private
-    folder is created and set.
+    the context; a local session without either gets a fresh private folder.
+    On a cluster such a folder would be a different one on every machine, so
+    there a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="chartflow-ckpt-")
         sc.setCheckpointDir(current)
     return current.rstrip("/")

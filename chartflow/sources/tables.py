@@ -13,25 +13,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it has fewer splits than cores.
-
-    Parsing bodies is the costly step; a table stored as one large file would
-    otherwise be parsed by one task. Scans with enough splits (any table of
-    many files) are left as they are, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed playlist documents, with ``landed_at`` as a wall-clock timestamp."""
     df = read_table(spark, data_dir, "playlist_docs")
-    df = df.select(*[F.col(c).cast("timestamp_ntz").alias(c) if c == "landed_at" else F.col(c)
-                     for c in LANDING_COLUMNS])
-    return spread(df)
+    return df.select(*[F.col(c).cast("timestamp_ntz").alias(c) if c == "landed_at" else F.col(c)
+                       for c in LANDING_COLUMNS])
 
 
 def read_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,11 +26,3 @@ def read_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*[F.col(c).cast("timestamp_ntz").alias(c) if c in ("updated_at", "created_at")
                        else F.col(c) for c in df.columns])
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else unchanged.
-
-    The count of a plain Parquet table is answered from file footers, so the
-    check is cheap; above the bound the join falls back to a shuffle.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -1,17 +1,16 @@
 """Incremental streaming upsert of the track dimension.
 
-State, all under one work folder and written per micro-batch id (so a
-replayed batch rewrites exactly what it wrote before):
+State, all written per micro-batch:
 
 * a candidate log: for every batch, the best valid landing it brought per
   (playlist, day) with its flattened chart, partitioned by day;
-* dimension versions ``<view>__b<batch>``: the dimension plus the origin
+* dimension versions ``<view>__b<batch>_<attempt>``: the dimension plus the origin
   (day, playlist, position) of each key's winning chart row, hidden by the
   view ``<view>``.
 
-Batch ``n`` only reads the log of earlier batches for the days it touches
-(partition pruning) and the version of the previous batch, so its cost
-follows the batch and the dimension, not the history. A snapshot whose
+Batch ``n`` reads the log of earlier batches for the days it touches
+(partition pruning) and the version of the previous batch. The whole log is
+opened only when a key has vanished from its winning snapshot. A snapshot whose
 landing is superseded re-decides the keys it held: a key still in the new
 landing takes its new row directly (it beats everything the old row beat);
 only keys that vanished from their winning snapshot are re-decided from the
@@ -21,6 +20,9 @@ arrival order or batch boundaries.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,7 +71,7 @@ def _origin_struct(prefix: str) -> F.Column:
 
 
 def advance(spark: SparkSession, prev: DataFrame, base_dim: DataFrame, batch_cands: DataFrame,
-            earlier_log: DataFrame, full_log: DataFrame, days: list) -> tuple[DataFrame, list[DataFrame]]:
+            earlier_log: DataFrame, full_log: Callable[[], DataFrame], days: list) -> tuple[DataFrame, list[DataFrame]]:
     """The next state version after one batch's snapshot candidates.
 
     Returns the new version and the batch-sized frames it cached, which the
@@ -88,8 +90,8 @@ def advance(spark: SparkSession, prev: DataFrame, base_dim: DataFrame, batch_can
     ).persist()
     new_rows = _accepted(L.explode_snapshots(changed))
     new_best = _best_per_key(new_rows).persist()
-    changed_keys = F.broadcast(changed.select(F.col("snapshot_date").alias("_o_date"),
-                                              F.col("playlist_id").alias("_o_playlist"), F.lit(True).alias("_inv")))
+    changed_keys = changed.select(F.col("snapshot_date").alias("_o_date"), F.col("playlist_id").alias("_o_playlist"),
+                                  F.lit(True).alias("_inv"))
     # Stored winners of keys the batch brings, or whose winning snapshot it superseded.
     origins = prev.select("track_id", *ORIGIN, *VALUES).where(F.col("_o_date").isNotNull())
     by_key = origins.join(new_best.select("track_id"), "track_id", "left_semi")
@@ -114,8 +116,8 @@ def advance(spark: SparkSession, prev: DataFrame, base_dim: DataFrame, batch_can
         F.col("_b._k2").alias("_o_pos"), *[F.col(f"_b.{c}").alias(c) for c in VALUES])
     # Keys that vanished from their winning snapshot: re-decide from the whole log.
     if lost.limit(1).count():
-        everything = _accepted(L.explode_snapshots(_current_snapshots(full_log))).join(
-            F.broadcast(lost), "track_id", "left_semi")
+        everything = _accepted(L.explode_snapshots(_current_snapshots(full_log()))).join(
+            lost, "track_id", "left_semi")
         redone = _best_per_key(everything)
     else:
         redone = kept.limit(0)
@@ -145,21 +147,22 @@ def _apply(prev: DataFrame, base_dim: DataFrame, updates: DataFrame, lost: DataF
     return joined.select(*cols)
 
 
-def _previous_version(spark: SparkSession, view: str, batch_id: int) -> str | None:
-    db, name = view.split(".", 1) if "." in view else ("default", view)
-    prefix = f"{name}__b"
-    ids = [int(t.name[len(prefix):]) for t in spark.catalog.listTables(db)
-           if t.name.startswith(prefix) and t.name[len(prefix):].isdigit()]
-    earlier = [i for i in ids if i < batch_id]
-    return f"{db}.{prefix}{max(earlier)}" if earlier else None
+def _published(spark: SparkSession, view: str) -> dict[str, str]:
+    """What the view records about the version it shows; empty before the first one."""
+    if not spark.catalog.tableExists(view):
+        return {}
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {view}").collect() if r["key"].startswith("upsert.")}
 
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base_dim: DataFrame, work: str,
-                view: str, buckets: int | None = None) -> None:
-    """Apply one micro-batch of landings and publish version ``<view>__b<batch_id>``.
-
-    Calling it again with the same batch and id (a replay) rewrites the same
-    outputs from the same inputs, so the published content does not change.
+                view: str, buckets: int | None = None) -> str:
+    """Apply one micro-batch of landings, publish the new version, and return its table's name.
+
+    Every attempt writes a table of its own, and the view moves to it only
+    once it is complete: what a killed write leaves behind is never read, and
+    the view stays readable whatever fails. The view records its stream and
+    batch and the version before it, so repeating a batch starts from the same
+    version as the first time and publishes the same content.
     """
     from chartflow.streaming.jobs import read_days, write_by_day
 
@@ -174,31 +177,51 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base_dim:
         write_by_day(cands, log_root, batch_id)
     records.unpersist()
     cands.unpersist()
-    prev_name = _previous_version(spark, view, batch_id)
+    shown = _published(spark, view)
+    if shown.get("upsert.stream") != work:
+        prev_name = ""
+    elif int(shown["upsert.batch"]) == batch_id:  # a replay
+        prev_name = shown["upsert.before"]
+    else:
+        prev_name = shown["upsert.version"]
     prev = spark.table(prev_name) if prev_name else initial_state(base_dim)
+
+    def whole_log() -> DataFrame:
+        return spark.read.parquet(log_root).where(F.col("batch_id") <= batch_id).drop("batch_id")
+
     if days:
         touched = read_days(spark, log_root, days)
         mine = touched.where(F.col("batch_id") == batch_id).drop("batch_id")
         earlier = touched.where(F.col("batch_id") < batch_id).drop("batch_id")
-        full = spark.read.parquet(log_root).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        nxt, cached = advance(spark, prev, base_dim, mine, earlier, full, days)
+        nxt, cached = advance(spark, prev, base_dim, mine, earlier, whole_log, days)
     else:
         nxt, cached = prev, []
-    version = f"{view}__b{batch_id}"
+    version = f"{view}__b{batch_id}_{uuid.uuid4().hex[:8]}"
     catalog.write_keyed_table(nxt.select(*DIMENSION_COLUMNS, *ORIGIN), version, buckets=buckets)
     for df in cached:
         df.unpersist()
     cols = ", ".join(f"`{c}`" for c in DIMENSION_COLUMNS)
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {cols} FROM {version}")
+    record = {"stream": work, "batch": batch_id, "version": version, "before": prev_name}
+    properties = ", ".join(f"'upsert.{k}' = '{v}'" for k, v in record.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ({properties}) AS SELECT {cols} FROM {version}")
+    return version
 
 
 def stream_upsert(spark: SparkSession, source: str, base_dim: DataFrame, work: str, checkpoint: str,
-                  view: str, buckets: int | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Keep the track dimension current as landings arrive; returns the view."""
+                  view: str, buckets: int | None = None, files_per_batch: int = 1, keep_versions: int = 3) -> DataFrame:
+    """Keep the track dimension current as landings arrive; returns the view.
+
+    Of the versions that this run publishes, the last ``keep_versions`` (at
+    least two: a replay needs the one before) stay; older ones are dropped.
+    """
     from chartflow.streaming.jobs import _run, landing_stream
 
+    made: list[str] = []
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, batch, batch_id, base_dim, work, view, buckets)
+        made.append(apply_batch(spark, batch, batch_id, base_dim, work, view, buckets))
+        while len(made) > max(2, keep_versions):
+            spark.sql(f"DROP TABLE {made.pop(0)}")
 
     _run(landing_stream(spark, source, files_per_batch).writeStream.foreachBatch(upsert), checkpoint)
     return spark.table(view)

@@ -177,3 +177,21 @@ def test_day_filter_reaches_the_scan(spark):
     plan = L.validate_documents(L.inspect_landings(day))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(snapshot_date), EqualTo(snapshot_date," in plan
     assert plan.count("parseJson") == 1
+
+
+@pytest.mark.parametrize("body, valid", [
+    ('{"tracks": {"items": []}}', True),
+    (' {"tracks": {"items": []}}\n', True),
+    ('{"tracks": {"items": []}} trailing', False),
+    ('{"tracks": {"items": []}}{"tracks": {"items": []}}', False),
+    ('{"tracks": {"items": []}}, {"a": 1}', False),
+    ('{"tracks": {"items": []}}]', False),
+    ('[{"tracks": {"items": []}}]', False),
+])
+def test_only_a_single_json_object_is_a_document(spark, body, valid):
+    from pyspark.sql import functions as F
+
+    from chartflow.functions.json import parse_playlist_json
+
+    tracks = spark.createDataFrame([(body,)], "body string").select(parse_playlist_json(F.col("body")).alias("t")).first()["t"]
+    assert (tracks is not None) == valid

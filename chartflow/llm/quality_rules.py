@@ -8,12 +8,13 @@ only needs bit operations on the stored ledger, never the texts.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartflow.functions.arrays import let
 from chartflow.llm.common import WORD_PATTERN
 
 
@@ -51,11 +52,6 @@ BASE = Policy("base", 1, ("too_few_words", "repeated_passages"))
 STANDARD = Policy("standard", 1, tuple(r.name for r in RULES))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def repeated_words(words: Column) -> Column:
     """How many words lie in three-word windows that the text holds more than once.
 

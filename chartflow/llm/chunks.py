@@ -10,7 +10,10 @@ memory save most of the work.
 from __future__ import annotations
 
 import functools
+import itertools
+import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,17 +21,32 @@ from tokenizers import Tokenizer
 #: Unicode white space is Python's \s without the four separators \x1c to \x1f.
 CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
-#: Chunks remembered by one Python worker, and the longest one worth remembering.
-MEMORY_CHUNKS = 400_000
+#: Chunks in each of the two halves of a worker's memory, and the longest one worth remembering.
+MEMORY_CHUNKS = 200_000
 MEMORY_CHARS = 64
 
+#: Characters of a text taken apart at once.
+PIECE_CHARS = 250_000
+PIECE_END = re.compile(r"(?<=[\S\x1c-\x1f])(?=[^\S\x1c-\x1f])")
+
+
+def pieces(text: str) -> Iterator[str]:
+    """``text`` in pieces of about ``PIECE_CHARS``, cut only where chunks end."""
+    start = 0
+    while len(text) - start > PIECE_CHARS and (end := PIECE_END.search(text, start + PIECE_CHARS)):
+        yield text[start:end.start()]
+        start = end.start()
+    yield text[start:]
+
 
 class ChunkEncoder:
     def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks beside this one use the other cores
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, dtype="<u4").tobytes()
                       for m in ".,;:!?"}
 
@@ -38,45 +56,32 @@ class ChunkEncoder:
         found = {c: self.known[c] for c in marked.values() if c in self.known}
         fresh = list({marked.get(c, c) for c in chunks}.difference(found))
         encoded = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-        sizes = [len(e) for e in encoded]
-        ids = np.array([i for e in encoded for i in e.ids], dtype="<u4").tobytes()
+        ids = [e.ids for e in encoded]
+        data = np.fromiter(itertools.chain.from_iterable(ids), dtype="<u4").tobytes()
         at = 0
-        for chunk, size in zip(fresh, sizes, strict=True):
-            found[chunk] = ids[at:at + 4 * size]
-            at += 4 * size
+        for chunk, own in zip(fresh, ids, strict=True):
+            found[chunk] = data[at:at + 4 * len(own)]
+            at += 4 * len(own)
         found |= {c: found[stem] + self.marks[c[-1]] for c, stem in marked.items()}
         return found
 
     def ids_of(self, chunks: list[str]) -> list[bytes]:
         """The little-endian 32-bit ids of each chunk."""
-        known = self.known
-        fresh = [c for c in set(chunks) if c not in known]
-        if not fresh:
-            return [known[c] for c in chunks]
-        found = self._encode(fresh)
-        if len(known) + len(fresh) > MEMORY_CHUNKS:
-            known.clear()
-        out = [found[c] if c in found else known.get(c) for c in chunks]
-        if None in out:  # the memory was emptied just now
-            lost = list({c for c, ids in zip(chunks, out, strict=True) if ids is None})
-            found |= self._encode(lost)
-            out = [found[c] for c in chunks]
-        known.update((c, ids) for c, ids in found.items() if len(c) <= MEMORY_CHARS)
+        known, older = self.known, self.older
+        if fresh := [c for c in set(chunks) if c not in known]:
+            known.update((c, older[c]) for c in fresh if c in older)
+            known.update(self._encode([c for c in fresh if c not in older]))
+        out = [known[c] for c in chunks]
+        for chunk in fresh:
+            if len(chunk) > MEMORY_CHARS:
+                del known[chunk]
+        if len(known) > MEMORY_CHUNKS:  # what is still in use comes back from the older half
+            self.known, self.older = {}, known
         return out
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers."""
-        return b"".join(self.ids_of(CHUNK.findall(text)))
-
-    def encode_many(self, texts: list[str]) -> list[bytes]:
-        """``encode`` for many texts, looking up the chunks of all of them at once."""
-        chunks = [CHUNK.findall(t) for t in texts]
-        ids = self.ids_of([c for own in chunks for c in own])
-        out, at = [], 0
-        for own in chunks:
-            out.append(b"".join(ids[at:at + len(own)]))
-            at += len(own)
-        return out
+        return b"".join(b"".join(self.ids_of(CHUNK.findall(piece))) for piece in pieces(text))
 
 
 @functools.lru_cache(maxsize=2)

@@ -115,7 +115,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
         for batch in batches:
             if batch.column("doc_id").null_count:
                 raise ValueError("a document without doc_id cannot be stored")
-            ids = [packer.compress(x + end) for x in encoder.encode_many(texts_of(batch))]
+            ids = [packer.compress(x + end) for x in map(encoder.encode, texts_of(batch))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(ids, pa.binary())],
                                              names=["doc_id", "ids"])
 

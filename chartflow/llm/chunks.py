@@ -10,7 +10,6 @@ memory save most of the work.
 from __future__ import annotations
 
 import functools
-import itertools
 import os
 import re
 from collections.abc import Iterator
@@ -47,23 +46,26 @@ class ChunkEncoder:
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        self.marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, dtype="<u4").tobytes()
-                      for m in ".,;:!?"}
-
-    def _encode(self, chunks: list[str]) -> dict[str, bytes]:
-        """The ids of new chunks; a mark after a letter is a token of its own, so it is split off first."""
-        marked = {c: c[:-1] for c in chunks if len(c) > 1 and c[-1] in self.marks and c[-2].isalpha()}
-        found = {c: self.known[c] for c in marked.values() if c in self.known}
-        fresh = list({marked.get(c, c) for c in chunks}.difference(found))
-        encoded = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-        ids = [e.ids for e in encoded]
-        data = np.fromiter(itertools.chain.from_iterable(ids), dtype="<u4").tobytes()
-        at = 0
-        for chunk, own in zip(fresh, ids, strict=True):
-            found[chunk] = data[at:at + 4 * len(own)]
-            at += 4 * len(own)
-        found |= {c: found[stem] + self.marks[c[-1]] for c, stem in marked.items()}
-        return found
+        vocabulary = self.tokenizer.get_vocab()
+        added = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        for token, number in vocabulary.items():  # a letter of an ordinary token stands for one byte
+            self.token_bytes[number] = len(token.encode() if token in added else token)
+
+    def _encode(self, chunks: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The ids of new chunks; those that are cut off from any neighbour are encoded as one text."""
+        joined = [c for c in chunks if c[0] in " \n" and not c[-1].isspace()]
+        if len(joined) < len(chunks):
+            single = list(set(chunks).difference(joined))
+            for chunk, encoded in zip(single, self.tokenizer.encode_batch_fast(single, add_special_tokens=False), strict=True):
+                yield chunk, np.array(encoded.ids, dtype="<u4").tobytes()
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(joined)], add_special_tokens=False)[0].ids, dtype="<u4")
+        chunk_ends = np.cumsum([len(c.encode()) for c in joined])
+        ends = 4 * (np.searchsorted(np.cumsum(self.token_bytes[ids]), chunk_ends) + 1)
+        data, start = ids.tobytes(), 0
+        for chunk, end in zip(joined, ends.tolist(), strict=True):
+            yield chunk, data[start:end]
+            start = end
 
     def ids_of(self, chunks: list[str]) -> list[bytes]:
         """The little-endian 32-bit ids of each chunk."""

@@ -111,3 +111,10 @@ def item_fields(item: Column) -> Column:
         track.isNull().alias("track_is_null"),
         item_defect(item).alias("defect"),
     )
+
+
+def item_credits(parsed: Column) -> Column:
+    """Track id and all credited artists' names of every item."""
+    items = F.try_variant_get(parsed, "$[0].tracks.items", "array<struct<track: struct<id: string, artists: array<struct<name: string>>>>>")
+    return F.transform(items, lambda x: F.struct(
+        x["track"]["id"].alias("full_track_id"), x["track"]["artists"]["name"].alias("artists")))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chartflow.operators import fetches, landings as L, movement, quality, summary
 from chartflow.operators.merge import dim_change_audit, merge_matched, merge_not_matched, merge_upsert
-from chartflow.operators.report import render_snapshot_reports
+from chartflow.operators.report import render_snapshot_reports, report_corrections as corrections
 from chartflow.plans import history, loads
 from chartflow.schemas import BUSINESS_COLUMNS, CHART_COLUMNS, DIMENSION_COLUMNS, ORIGIN_COLUMNS
 from chartflow.session import scratch_path
@@ -137,6 +137,12 @@ def fetch_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetches.fetch_status_summary(L.landing_status(inspected(spark, data_dir)))
 
 
+def missing_snapshot_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranges of days of the span for which a playlist has no valid landing: what a catch-up run must fetch."""
+    return fetches.missing_snapshot_days(L.landing_status(inspected(spark, data_dir)),
+                                         read_table(spark, data_dir, "playlists"), SPAN_START, SPAN_END)
+
+
 # --- keys and names ------------------------------------------------------------
 
 def short_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +155,11 @@ def case_only_key_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.case_only_key_clashes(L.flatten_tracks(inspected(spark, data_dir)))
 
 
+def restore_full_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored dimension with full track ids where the charts leave no doubt."""
+    return quality.restore_full_track_ids(read_dimension(spark, data_dir), chart(spark, data_dir))
+
+
 def artist_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist spellings equal after NFC, trimming and lower-casing."""
     return quality.artist_name_variants(chart(spark, data_dir))
@@ -267,6 +278,11 @@ def snapshot_artist_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.snapshot_artist_diversity(chart(spark, data_dir))
 
 
+def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of artists credited together, with their common tracks and chart entries."""
+    return summary.artist_collaborations(L.snapshot_credits(inspected(spark, data_dir)))
+
+
 # --- chart movement ------------------------------------------------------------
 
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,6 +345,11 @@ def daily_artist_report(spark: SparkSession, data_dir: str, day: dt.date = REPOR
     return spark.read.schema(reports.schema).parquet(path).select("snapshot_date", "playlist_id", "subject", "html")
 
 
+def report_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist counts that late landings changed after the day's report was sent."""
+    return corrections(L.landing_records(inspected(spark, data_dir)))
+
+
 # --- staging and merge -----------------------------------------------------------
 
 def conform_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:

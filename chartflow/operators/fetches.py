@@ -6,7 +6,9 @@ shuffles carry narrow rows; bodies are compared through SHA-256 digests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartflow.operators.landings import rows_where
@@ -68,3 +70,21 @@ def playlist_length_profile(inspected: DataFrame) -> DataFrame:
     valid = rows_where(sized, F.col("valid"), ["doc_id", "playlist_id", "snapshot_date", "n_items", "n_distinct"])
     return distinct_landings(valid).select(
         "*", (F.col("n_items") > 50).alias("over_50"), (F.col("n_distinct") < F.col("n_items")).alias("has_repeats"))
+
+
+def missing_snapshot_days(status: DataFrame, playlists: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Per playlist, the unbroken ranges of days from ``first`` to ``last`` without a valid landing.
+
+    ``n_failed`` counts the invalid landings of those days. Playlists that were
+    never fetched miss every day; copies of a landing count once.
+    """
+    fetched = status.where(F.col("snapshot_date").between(F.lit(first), F.lit(last))).groupBy("playlist_id", "snapshot_date").agg(
+        F.max("valid").alias("_usable"), F.count_distinct("doc_id").alias("_landings"))
+    days = playlists.select("playlist_id", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("snapshot_date"))
+    missing = (days.join(fetched, ["playlist_id", "snapshot_date"], "left")
+               .where(~F.coalesce("_usable", F.lit(False))))
+    place = F.row_number().over(Window.partitionBy("playlist_id").orderBy("snapshot_date"))
+    return (missing.withColumn("_run", F.date_sub("snapshot_date", place))  # equal for days in a row
+            .groupBy("playlist_id", "_run").agg(
+                F.min("snapshot_date").alias("first_day"), F.max("snapshot_date").alias("last_day"),
+                F.count("*").alias("n_days"), F.coalesce(F.sum("_landings"), F.lit(0)).alias("n_failed")).drop("_run"))

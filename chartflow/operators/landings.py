@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartflow.functions.json import (
-    is_json_object, item_fields, parse_body, playlist_items, playlist_tracks, probed_items,
+    is_json_object, item_credits, item_fields, parse_body, playlist_items, playlist_tracks, probed_items,
 )
 from chartflow.functions.text import primary_artist, short_track_id
 
@@ -271,3 +271,10 @@ def latest_landing_per_snapshot(inspected: DataFrame) -> DataFrame:
         F.col("_w.landed_at").cast("timestamp_ntz").alias("landed_at"),
         F.coalesce(F.col("_hmin") == F.col("_hmax"), F.lit(True)).alias("identical_bodies"),
     )
+
+
+def snapshot_credits(inspected: DataFrame) -> DataFrame:
+    """``full_track_id`` and the names of all credited ``artists`` of every snapshot chart entry."""
+    charts = inspected.select("playlist_id", "snapshot_date", "landed_at", "doc_id", "valid",
+                              F.when(F.col("valid"), item_credits(F.col("_v"))).alias("chart"))
+    return snapshot_landings(charts).select(F.inline("chart"))

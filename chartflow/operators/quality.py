@@ -141,3 +141,16 @@ def artist_name_variants(chart: DataFrame) -> DataFrame:
         F.sum("_rows").alias("n_rows"),
         F.count(F.lit(1)).alias("_n"),
     ).where(F.col("_n") >= 2).drop("_n")
+
+
+def restore_full_track_ids(dimension: DataFrame, chart: DataFrame) -> DataFrame:
+    """Every stored row with the full track id that charted under its key and artist.
+
+    The id is null unless exactly one matches; ``n_matches`` says how many do.
+    """
+    ids = chart.groupBy("track_id", "artist_name").agg(
+        F.count_distinct("full_track_id").alias("_n"), F.min("full_track_id").alias("_id")).alias("ids")
+    stored = dimension.alias("stored")
+    same = (F.col("stored.track_id") == F.col("ids.track_id")) & F.col("stored.artist_name").eqNullSafe(F.col("ids.artist_name"))
+    return stored.join(ids, same, "left").select(
+        "stored.*", F.when(F.col("_n") == 1, F.col("_id")).alias("full_track_id"), F.coalesce("_n", F.lit(0)).alias("n_matches"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartflow.functions.arrays import let, run_starts
@@ -67,3 +67,25 @@ def render_snapshot_reports(snapshot_rows: DataFrame, subject: str = REPORT_SUBJ
     return snapshot_rows.select(
         "snapshot_date", "playlist_id", F.lit(subject).alias("subject"),
         F.concat(F.lit(HEADER), body, F.lit(FOOTER)).alias("html"))
+
+
+def report_corrections(records: DataFrame) -> DataFrame:
+    """Artist counts of daily reports that later landings changed, as sent and as they should be.
+
+    A report goes out at the end of its day with what had landed by then;
+    without a valid landing nothing was sent. ``records`` are landing records.
+    """
+    landing = F.struct("landed_at", "doc_id", "chart")
+    in_time = F.col("landed_at") < F.date_add("snapshot_date", 1).cast("timestamp_ntz")
+    changed = (records.groupBy("snapshot_date", "playlist_id").agg(
+        F.max(F.when(F.col("valid"), landing)).alias("now"), F.max(F.when(F.col("valid") & in_time, landing)).alias("sent"))
+        .where(~F.col("now.doc_id").eqNullSafe(F.col("sent.doc_id"))))
+
+    def entries(version: str, sent: int, now: int) -> Column:
+        return F.transform(F.coalesce(f"{version}.chart", F.array()), lambda x: F.struct(
+            x["artist_name"].alias("artist_name"), F.lit(sent).alias("sent"), F.lit(now).alias("now")))
+
+    return (changed.select("snapshot_date", "playlist_id", F.inline(F.concat(entries("sent", 1, 0), entries("now", 0, 1))))
+            .where("artist_name IS NOT NULL").groupBy("snapshot_date", "playlist_id", "artist_name")
+            .agg(F.sum("sent").alias("cantidad_sent"), F.sum("now").alias("cantidad_now"))
+            .where("cantidad_sent <> cantidad_now"))

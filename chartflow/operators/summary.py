@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SNAPSHOT_KEY = ["snapshot_date", "playlist_id"]
@@ -180,3 +180,18 @@ def snapshot_artist_diversity(chart: DataFrame) -> DataFrame:
         F.sum("cantidad").alias("n_named"), F.count(F.lit(1)).alias("n_artists"),
         F.max("cantidad").alias("_top")).select(
         *SNAPSHOT_KEY, "n_named", "n_artists", (F.col("_top") / F.col("n_named")).alias("top_share"))
+
+
+def artist_collaborations(credits: DataFrame) -> DataFrame:
+    """Artists credited together on charted tracks, one row per pair in binary order.
+
+    ``credits`` has one row per chart entry with ``full_track_id`` and
+    ``artists``, the names credited; nulls and repeated names don't count. Pairs
+    are formed within one track's credits only.
+    """
+    names = F.array_sort(F.array_distinct(F.array_compact("artists")))
+    pairs = F.flatten(F.transform("names", lambda a, i: F.transform(
+        F.slice("names", i + 2, F.size("names")), lambda b: F.struct(a.alias("artist_a"), b.alias("artist_b")))))
+    return (credits.select("full_track_id", names.alias("names")).where(F.size("names") > 1)
+            .select("full_track_id", F.inline(pairs)).groupBy("artist_a", "artist_b")
+            .agg(F.count_distinct("full_track_id").alias("n_tracks"), F.count("*").alias("n_entries")))

@@ -1,12 +1,13 @@
 """Remove lines that other lines repeat, exactly or nearly.
 
-Lines are compared in a normal form: ASCII letters in lower case, digits as
-zeros, everything else that is no letter a blank. Equal normal forms are one
-line. Different ones are linked when the SimHashes of their words differ in at
-most three bits and their edit similarity is high enough. Four of five blocks
-can't all be hit by three changes, thus two blocks agree: lines meet by pairs of
-blocks. Of every connected group one occurrence stays, the first by document
-and line number.
+Lines are compared with ASCII letters in lower case and each run of blanks as
+one, digits as zeros and signs as blanks. Lines that are equal then are one
+line. Different ones are linked when their edit similarity is high enough. To
+meet, two lines must share two neighbours in a ring of minima: each minimum is
+the least of a line's grams of eight bytes under one hash function. Changed
+words leave the grams between them whole, so nearly all similar lines meet, and
+unrelated ones rarely do. Of every connected group one occurrence stays, the
+first by document and line number.
 """
 
 from __future__ import annotations
@@ -20,57 +21,117 @@ from chartflow.llm.byte_words import SLICE_BYTES, hash_words, mixed, powers, tex
 from chartflow.llm.common import map_batches, saved, texts_of, whole_groups
 from chartflow.llm.components import connected_components
 
-MAX_BITS = 3
-#: First bit and width of each block of a fingerprint.
-BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
-#: The normal form byte by byte; bytes of letters beyond ASCII stay as they are.
-NORMAL = np.full(256, ord(" "), dtype=np.uint8)
-NORMAL[ord("a"):ord("z") + 1] = NORMAL[ord("A"):ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
-NORMAL[ord("0"):ord("9") + 1] = ord("0")
-NORMAL[128:] = np.arange(128, 256)
-
-def hash_lines(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, SimHash and number of words of the lines that begin at ``starts`` in ``data`` (UTF-8 bytes)."""
-    normal = NORMAL[data]
-    first, words = hash_words(normal, normal != ord(" "), starts)
+#: Bytes of a gram, and the odd factors of the hash functions that order the grams.
+GRAM_BYTES = 8
+FACTORS = np.random.default_rng(11).integers(0, 1 << 31, 48, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+MEETING, CHECKING = FACTORS[:24], FACTORS[24:]
+#: From this many texts on, those that meet are first compared by further minima.
+MANY_TEXTS = 50
+#: Lines byte by byte as they are compared.
+COMPARED = np.arange(256, dtype=np.uint8)
+COMPARED[ord("A"):ord("Z") + 1] += 32
+COMPARED[:128][[not chr(i).isalnum() for i in range(128)]] = ord(" ")
+COMPARED[ord("0"):ord("9") + 1] = ord("0")
+#: Bytes that words consist of where their number is counted.
+IN_WORD = np.array([i > 127 or chr(i).isalnum() for i in range(256)])
+
+
+def count_words(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Number of words of the lines that begin at ``starts``."""
+    inside = IN_WORD[data]
+    opens = inside.copy()
+    opens[1:] &= ~inside[:-1]
+    opens[starts] = inside[starts]
+    return np.add.reduceat(opens, starts, dtype=np.int64)
+
+
+def hash_lines(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Keys of the lines that begin at ``starts`` in ``data`` (UTF-8 bytes)."""
+    compared = COMPARED[data]
+    first, words = hash_words(compared, compared != ord(" "), starts)
     begin = np.searchsorted(first, starts)
     n_words = np.diff(np.append(begin, len(first)))
-    filled = np.flatnonzero(n_words)
-    keys, prints = np.zeros(len(starts), np.uint64), np.zeros(len(starts), np.uint64)
+    filled, keys = np.flatnonzero(n_words), np.zeros(len(starts), np.uint64)
     if len(filled):
         place = np.arange(len(first)) - np.repeat(begin[filled], n_words[filled])
         keys[filled] = mixed(np.add.reduceat(words * powers(int(place.max()) + 1)[place], begin[filled]))
-        bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        ones = np.add.reduceat(bits, begin[filled], axis=0, dtype=np.int32)
-        prints[filled] = np.packbits(2 * ones > n_words[filled][:, None], axis=1, bitorder="little").view("<u8").ravel()
-    return keys, prints, n_words
+    return keys
+
+
+def least_grams(data: np.ndarray, starts: np.ndarray, chosen: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """For each factor, the least hash among the grams of each chosen line (positions in ``starts``)."""
+    compared, kept = COMPARED[data], np.zeros(len(starts), bool)
+    kept[chosen] = True
+    blank = compared == ord(" ")
+    used = np.repeat(kept, np.diff(np.append(starts, len(data))))
+    used[1:] &= ~(blank[1:] & blank[:-1])
+    used[starts] &= ~blank[starts]
+    starts = np.concatenate([[0], np.cumsum(used)])[starts[chosen]]
+    compared = np.append(compared[used], np.zeros(GRAM_BYTES, np.uint8))
+    n = len(compared) - GRAM_BYTES
+    grams = np.zeros(n, np.uint64)
+    for i in range(GRAM_BYTES):
+        grams |= compared[i:i + n].astype(np.uint64) << np.uint64(8 * i)
+    grams = (mixed(grams) >> np.uint64(32)).astype(np.uint32)
+    across = (np.append(starts[1:], n)[:, None] - np.arange(1, GRAM_BYTES)).ravel()
+    across = across[across >= 0]
+    out = np.empty((len(factors), len(starts)), np.uint32)
+    for i, factor in enumerate(factors):
+        hashes = grams * factor
+        hashes[across] = 0xFFFFFFFF
+        out[i] = np.minimum.reduceat(hashes, starts)
+    return out
+
+
+def _slices(batch: pa.RecordBatch, min_words: int):
+    """Whole lines of about ``SLICE_BYTES`` together.
+
+    Gives their bytes, where each begins, which have enough words, the keys of
+    those, and their rows and line numbers.
+    """
+    data, offsets = text_bytes(batch)
+    full = np.flatnonzero(np.diff(offsets) > 0)
+    doc_starts = offsets[:-1][full]
+    starts = np.union1d(doc_starts, np.flatnonzero(data[offsets[0]:] == ord("\n")) + 1 + offsets[0])
+    starts = starts[starts < offsets[-1]]
+    doc = np.searchsorted(doc_starts, starts, side="right") - 1
+    line = np.arange(len(starts)) - np.searchsorted(starts, doc_starts)[doc]
+    ends, at = np.append(starts[1:], offsets[-1]), 0
+    while at < len(starts):
+        until = max(at + 1, int(np.searchsorted(ends, starts[at] + SLICE_BYTES, side="right")))
+        part, own = data[starts[at]:ends[until - 1]], starts[at:until] - starts[at]
+        kept = np.flatnonzero(count_words(part, own) >= min_words)
+        yield part, own, kept, hash_lines(part, own)[kept], full[doc[at:until][kept]], line[at:until][kept]
+        at = until
 
 
 def line_table(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, line, key, fingerprint`` of every line with at least ``min_words`` words."""
+    """``doc_id, line, key`` of every line with at least ``min_words`` words."""
     def run(batches):
         for batch in batches:
-            data, offsets = text_bytes(batch)
-            doc_starts = offsets[:-1][np.diff(offsets) > 0]
-            full = np.flatnonzero(np.diff(offsets) > 0)
-            starts = np.union1d(doc_starts, np.flatnonzero(data[offsets[0]:] == ord("\n")) + 1 + offsets[0])
-            starts = starts[starts < offsets[-1]]
-            doc = np.searchsorted(doc_starts, starts, side="right") - 1
-            line = np.arange(len(starts)) - np.searchsorted(starts, doc_starts)[doc]
             ids = batch.column("doc_id").cast(pa.int64())
-            ends, at = np.append(starts[1:], offsets[-1]), 0
-            while at < len(starts):  # whole lines of about SLICE_BYTES together
-                until = max(at + 1, int(np.searchsorted(ends, starts[at] + SLICE_BYTES, side="right")))
-                keys, prints, n_words = hash_lines(data[starts[at]:ends[until - 1]], starts[at:until] - starts[at])
-                kept = np.flatnonzero(n_words >= min_words)
-                yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(full[doc[at:until][kept]])), pa.array(line[at:until][kept]),
-                     pa.array(keys[kept].view(np.int64)), pa.array(prints[kept].view(np.int64))],
-                    names=["doc_id", "line", "key", "fingerprint"])
-                at = until
+            for _, _, _, keys, rows, line in _slices(batch, min_words):
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(line), pa.array(keys.view(np.int64))],
+                                                 names=["doc_id", "line", "key"])
+
+    return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, "doc_id long, line long, key long")
+
+
+def meeting_points(docs: DataFrame, min_words: int) -> DataFrame:
+    """``point, key``: lines that may be similar share a point."""
+    def run(batches):
+        for batch in batches:
+            for data, starts, kept, keys, _, _ in _slices(batch, min_words):
+                keys, first = np.unique(keys, return_index=True)
+                if len(keys):
+                    least = least_grams(data, starts, np.sort(kept[first]), MEETING).astype(np.uint64)
+                    keys = keys[np.argsort(kept[first])]
+                    for i, (one, other) in enumerate(zip(least, np.roll(least, -1, axis=0), strict=True)):
+                        points = mixed(mixed(one << np.uint64(32) | other) + np.uint64(i))
+                        yield pa.RecordBatch.from_arrays([pa.array(points.view(np.int64)), pa.array(keys.view(np.int64))],
+                                                         names=["point", "key"])
 
-    return (docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-            .mapInArrow(run, "doc_id long, line long, key long, fingerprint long"))
+    return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, "point long, key long")
 
 
 def _shared_start(a: str, b: str) -> int:
@@ -90,8 +151,11 @@ def _differing(a: str, b: str) -> tuple[str, str]:
     return a[:len(a) - end], b[:len(b) - end]
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Levenshtein distance, a whole column of the table at once in the bits of an integer."""
+def edit_distance(a: str, b: str, most: float = float("inf")) -> int:
+    """Levenshtein distance, a whole column of the table at once in the bits of an integer.
+
+    Once it must exceed ``most``, a lower bound above ``most`` is returned.
+    """
     a, b = _differing(a, b)
     if not a or not b:
         return len(a) + len(b)
@@ -100,11 +164,13 @@ def edit_distance(a: str, b: str) -> int:
         where[x] = where.get(x, 0) | 1 << i
     full, top = (1 << len(a)) - 1, 1 << len(a) - 1
     rises, falls, distance = full, 0, len(a)
-    for y in b:
+    for left, y in zip(range(len(b) - 1, -1, -1), b, strict=True):
         same = where.get(y, 0)
         diagonal = (((same & rises) + rises) ^ rises) | same | falls
         up, down = falls | ~(diagonal | rises) & full, rises & diagonal
         distance += bool(up & top) - bool(down & top)
+        if distance - left > most:
+            return distance - left
         up, down = (up << 1 | 1) & full, down << 1 & full
         rises, falls = down | ~(diagonal | up) & full, up & diagonal
     return distance
@@ -114,116 +180,81 @@ def similar(a: str, b: str, least: float) -> bool:
     """Whether at least the share ``least`` of the longer text is left untouched by the edits."""
     most = (1 - least) * max(len(a), len(b))
     a, b = _differing(a, b)
-    return max(len(a), len(b)) <= most or abs(len(a) - len(b)) <= most and edit_distance(a, b) <= most
-
-
-def _block(prints: np.ndarray, block: tuple[int, int]) -> np.ndarray:
-    return prints >> np.uint64(block[0]) & np.uint64((1 << block[1]) - 1)
-
-
-def _runs(prints: np.ndarray, first_block: int):
-    """For each block after ``first_block``: its number, the positions ordered by its value, and where values change."""
-    for number in range(first_block + 1, len(BLOCKS)):
-        values = _block(prints, BLOCKS[number])
-        order = np.argsort(values, kind="stable")
-        yield number, order, np.concatenate([[0], np.flatnonzero(np.diff(values[order])) + 1, [len(order)]])
-
-
-def with_neighbour(prints: np.ndarray, first_block: int) -> np.ndarray:
-    """Which fingerprints have another one within ``MAX_BITS`` bits."""
-    found = np.zeros(len(prints), bool)
-    for _, order, cuts in _runs(prints, first_block):
-        close = np.bitwise_count(prints[order[1:]] ^ prints[order[:-1]]) <= MAX_BITS
-        found[order[1:][close]] = found[order[:-1][close]] = True
-        for i in np.flatnonzero(np.diff(cuts) > 2):  # next to each other isn't all in longer runs
-            run = order[cuts[i]:cuts[i + 1]]
-            open_ = run[~found[run]]
-            while len(open_):
-                near = run[np.bitwise_count(prints[run] ^ prints[open_[0]]) <= MAX_BITS]
-                found[near] |= len(near) > 1
-                open_ = open_[1:][~found[open_[1:]]]
-    return found
-
-
-def verified_links(prints: np.ndarray, texts: list[str], first_block: int, least: float) -> list[tuple[int, int]]:
-    """Links that connect all similar texts: every text found is asked once for those not found yet.
-
-    Two texts are compared only where the first two blocks they agree in are
-    the ones at hand, so each pair comes up in one place.
-    """
-    links = []
-    for number, order, cuts in _runs(prints, first_block):
-        earlier = [BLOCKS[b] for b in range(number) if b != first_block]
-        for i in np.flatnonzero(np.diff(cuts) > 1):
-            waiting, asking = order[cuts[i]:cuts[i + 1]], []
-            while len(waiting):
-                if not asking:
-                    asking, waiting = [waiting[0]], waiting[1:]
-                one = asking.pop()
-                changed = prints[waiting] ^ prints[one]
-                near = np.bitwise_count(changed) <= MAX_BITS
-                for block in earlier:
-                    near &= _block(changed, block) != 0
-                near[near] = [similar(texts[one], texts[k], least) for k in waiting[near]]
-                links += [(int(one), int(k)) for k in waiting[near]]
-                asking += waiting[near].tolist()
-                waiting = waiting[~near]
+    return max(len(a), len(b)) <= most or abs(len(a) - len(b)) <= most and edit_distance(a, b, most) <= most
+
+
+def compared_text(line: str) -> str:
+    """The line as it is compared."""
+    return b" ".join(line.encode().translate(COMPARED.tobytes()).split()).decode()
+
+
+def _trigrams(text: str) -> set[str]:
+    return {text[i:i + 3] for i in range(len(text) - 2)}
+
+
+def similar_links(texts: list[str], least: float) -> list[tuple[int, int]]:
+    """Links that connect all similar texts: every text found is asked once for those not found yet."""
+    links, waiting, asking = [], np.arange(len(texts)), []
+    grams = [_trigrams(t) for t in texts]
+    minima = None
+    if len(texts) >= MANY_TEXTS:
+        lines = [t.encode() + b"\n" for t in texts]
+        starts = np.cumsum([0] + [len(x) for x in lines[:-1]])
+        minima = least_grams(np.frombuffer(b"".join(lines), np.uint8), starts, waiting, CHECKING).T.copy()
+
+    def near(one: int, other: int) -> bool:
+        most = (1 - least) * max(len(texts[one]), len(texts[other]))  # an edit changes three trigrams at most
+        return (len(grams[one] & grams[other]) >= max(len(grams[one]), len(grams[other])) - 3 * most
+                and similar(texts[one], texts[other], least))
+
+    while len(waiting):
+        if not asking:
+            asking, waiting = [int(waiting[0])], waiting[1:]
+        one = asking.pop()
+        likely = np.ones(len(waiting), bool) if minima is None else (minima[waiting] == minima[one]).sum(axis=1) > 1
+        likely[likely] = [near(one, k) for k in waiting[likely].tolist()]
+        found = waiting[likely].tolist()
+        links += [(one, k) for k in found]
+        asking += found
+        waiting = waiting[~likely]
     return links
 
 
-def _dealt(lines: DataFrame) -> DataFrame:
-    """Each line once for every block but the last, under that block's number and value."""
-    keys = F.array(*[F.struct(F.lit(i).cast("long").alias("block"), F.shiftrightunsigned("fingerprint", start).bitwiseAND(
-        F.lit((1 << width) - 1).cast("long")).alias("value")) for i, (start, width) in enumerate(BLOCKS[:-1])])
-    return lines.select("*", F.inline(keys)).repartition("block", "value").sortWithinPartitions("block", "value")
-
-
-def line_links(docs: DataFrame, distinct: DataFrame, least_similarity: float) -> DataFrame:
-    """Links ``a, b`` between keys of similar lines; ``distinct`` has ``key, fingerprint, first``."""
-    def mark(batches):
-        for group in whole_groups(batches, ["block", "value"]):
-            if group.num_rows > 1:
-                near = with_neighbour(group["fingerprint"].to_numpy().view(np.uint64), group["block"][0].as_py())
-                if near.any():
-                    yield pa.RecordBatch.from_arrays([pa.array(group["key"].to_numpy()[near])], names=["key"])
-
-    near = saved(_dealt(distinct.select("key", "fingerprint")).mapInArrow(mark, "key long").distinct(), "near-lines")
-    wanted = (distinct.join(near, "key").groupBy(F.col("first.doc_id").alias("doc_id"))
-              .agg(F.collect_list(F.struct("first.line", "key", "fingerprint")).alias("lines")))
+def line_links(docs: DataFrame, distinct: DataFrame, min_words: int, least_similarity: float) -> DataFrame:
+    """Links ``a, b`` between keys of similar lines; ``distinct`` has ``key, first``."""
+    met = (meeting_points(docs, min_words).groupBy("point").agg(F.sort_array(F.collect_set("key")).alias("keys"))
+           .where(F.size("keys") > 1).select("keys").distinct())
+    members = saved(met.select(F.xxhash64("keys").alias("meeting"), F.explode("keys").alias("key")), "met-lines")
+    wanted = (distinct.join(members.select("key").distinct(), "key").groupBy(F.col("first.doc_id").alias("doc_id"))
+              .agg(F.collect_list(F.struct("first.line", "key")).alias("lines")))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
         for text, lines in zip(texts_of(batch), batch.column("lines").to_pylist(), strict=True):
             own = text.split("\n")
-            rows += [(x["key"], x["fingerprint"], own[x["line"]]) for x in lines if x["line"] < len(own)]
-        keys, prints, texts = zip(*rows, strict=True) if rows else ((), (), ())
-        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(prints, pa.int64()), pa.array(texts, pa.string())],
-                                          names=["key", "fingerprint", "text"])
+            rows += [(x["key"], compared_text(own[x["line"]])) for x in lines if x["line"] < len(own)]
+        keys, texts = zip(*rows, strict=True) if rows else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(texts, pa.string())], names=["key", "compared"])
 
-    texts = map_batches(docs.select("doc_id", "text").join(wanted, "doc_id"), cut, "key long, fingerprint long, text string")
+    texts = map_batches(docs.select("doc_id", "text").join(wanted, "doc_id"), cut, "key long, compared string")
 
     def link(batches):
-        for group in whole_groups(batches, ["block", "value"]):
-            if group.num_rows > 1:
-                keys = group["key"].to_numpy()
-                normal = [" ".join(NORMAL[np.frombuffer(t.encode(), np.uint8)].tobytes().decode("utf-8", "replace").split())
-                          for t in group["text"].to_pylist()]
-                links = verified_links(group["fingerprint"].to_numpy().view(np.uint64), normal,
-                                       group["block"][0].as_py(), least_similarity)
-                if links:
-                    a, b = np.array(links).T
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[a]), pa.array(keys[b])], names=["a", "b"])
+        for group in whole_groups(batches, ["meeting"]):
+            links = similar_links(group["compared"].to_pylist(), least_similarity)
+            if links:
+                keys, (a, b) = group["key"].to_numpy(), np.array(links).T
+                yield pa.RecordBatch.from_arrays([pa.array(keys[a]), pa.array(keys[b])], names=["a", "b"])
 
-    return _dealt(texts.dropDuplicates(["key"])).mapInArrow(link, "a long, b long")
+    return (members.join(texts.dropDuplicates(["key"]), "key").repartition("meeting").sortWithinPartitions("meeting")
+            .mapInArrow(link, "a long, b long"))
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 5, least_similarity: float = 0.8) -> DataFrame:
     """``doc_id, line`` of the lines to remove (numbered from 0 within their document)."""
     lines = saved(line_table(docs, min_words), "lines")
     distinct = saved(lines.groupBy("key").agg(
-        F.first("fingerprint").alias("fingerprint"), F.min(F.struct("doc_id", "line")).alias("first"),
-        F.count("*").alias("n")), "distinct-lines")
-    groups = connected_components(line_links(docs, distinct, least_similarity)).withColumnRenamed("node", "key")
+        F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")), "distinct-lines")
+    groups = connected_components(line_links(docs, distinct, min_words, least_similarity)).withColumnRenamed("node", "key")
     members = groups.join(distinct.select("key", "first"), "key")
     linked = (members.join(members.groupBy("component").agg(F.min("first").alias("stays")), "component")
               .select("key", "stays"))

@@ -200,6 +200,24 @@ def test_lines_stay_once(spark, docs, none):
     assert lines.drop_repeated_lines(docs).count() == len(ROWS) and lines.drop_repeated_lines(none).count() == 0
 
 
+def test_similar_lines_of_any_length_are_found(spark):
+    random = np.random.default_rng(4)
+    words = ["".join(map(chr, random.integers(97, 123, random.integers(2, 10)))) for _ in range(3000)]
+    texts = []  # made-up lines, each with a copy in which words are replaced, left out or added
+    for n in np.repeat(np.arange(5, 51), 8):
+        line = random.choice(words, n).tolist()
+        copy = list(line)
+        for _ in range(random.integers(1, 2 + n // 8)):
+            at = random.integers(0, len(copy))
+            copy[at:at + 1] = random.choice(words, random.integers(0, 3)).tolist()
+        texts += [" ".join(line), " ".join(copy)]
+    similar = {i + 1 for i in range(0, len(texts), 2)
+               if len(texts[i + 1].split()) >= 5 and lines.similar(texts[i], texts[i + 1], 0.8)}
+    gone = lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    found = {r.doc_id for r in gone.collect()}
+    assert len(similar) > 150 and found <= similar and len(found) >= 0.97 * len(similar)
+
+
 def test_pipeline_keeps_the_columns(spark):
     import corpus_pipeline
 

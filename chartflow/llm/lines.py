@@ -1,7 +1,7 @@
 """Remove lines that other lines repeat, exactly or nearly.
 
 Lines are compared with ASCII letters in lower case and each run of blanks as
-one, digits as zeros and signs as blanks. Lines that are equal then are one
+one; everything else counts as it stands. Lines that are equal then are one
 line. Different ones are linked when their edit similarity is high enough. To
 meet, two lines must share two neighbours in a ring of minima: each minimum is
 the least of a line's grams of eight bytes under one hash function. Changed
@@ -30,8 +30,7 @@ MANY_TEXTS = 50
 #: Lines byte by byte as they are compared.
 COMPARED = np.arange(256, dtype=np.uint8)
 COMPARED[ord("A"):ord("Z") + 1] += 32
-COMPARED[:128][[not chr(i).isalnum() for i in range(128)]] = ord(" ")
-COMPARED[ord("0"):ord("9") + 1] = ord("0")
+COMPARED[:32] = COMPARED[127] = ord(" ")
 #: Bytes that words consist of where their number is counted.
 IN_WORD = np.array([i > 127 or chr(i).isalnum() for i in range(256)])
 

@@ -218,6 +218,12 @@ def test_similar_lines_of_any_length_are_found(spark):
     assert len(similar) > 150 and found <= similar and len(found) >= 0.97 * len(similar)
 
 
+def test_lines_that_differ_in_numbers_or_signs_stay(spark):
+    rows = [(1, "12 34 56 78 90"), (2, "21 43 65 87 09"), (3, "a = b + c * d - e"), (4, "a < b / c | d % e"), (5, "12 34  56 78 90")]
+    got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in got if r.lines_removed} == {5}
+
+
 def test_pipeline_keeps_the_columns(spark):
     import corpus_pipeline
 

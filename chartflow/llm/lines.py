@@ -33,14 +33,35 @@ COMPARED[ord("A"):ord("Z") + 1] += 32
 COMPARED[:32] = COMPARED[127] = ord(" ")
 #: Bytes that words consist of where their number is counted.
 IN_WORD = np.array([i > 127 or chr(i).isalnum() for i in range(256)])
+#: Where letters of scripts without blanks between words begin and end: Thai and Lao, Burmese, Khmer, kana, ideographs.
+UNSPACED = np.array([0x0E01, 0x0EE0, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3041, 0x3130, 0x3400, 0x4DC0, 0x4E00, 0xA000,
+                     0xF900, 0xFB00, 0x20000, 0x323B0])
+
+
+def unspaced_letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where letters of scripts without blanks between words begin, and which bytes belong to them."""
+    padded = np.append(data, np.zeros(3, np.uint8)).astype(np.int32)
+    at = np.flatnonzero(data >= 0xE0)
+    wide = padded[at] >= 0xF0
+    codes = (padded[at] & 15) << 12 | (padded[at + 1] & 63) << 6 | padded[at + 2] & 63
+    codes = np.where(wide, (padded[at] & 7) << 18 | (padded[at + 1] & 63) << 12 | (padded[at + 2] & 63) << 6 | padded[at + 3] & 63, codes)
+    found = np.searchsorted(UNSPACED, codes, side="right") % 2 == 1
+    at, wide = at[found], wide[found]
+    inside = np.zeros(len(data) + 3, bool)
+    for i in range(3):
+        inside[at + i] = True
+    inside[at[wide] + 3] = True
+    return at, inside[:len(data)]
 
 
 def count_words(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Number of words of the lines that begin at ``starts``."""
-    inside = IN_WORD[data]
+    """Number of words of the lines that begin at ``starts``; in scripts without blanks each letter is one."""
+    letters, unspaced = unspaced_letters(data)
+    inside = IN_WORD[data] & ~unspaced
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     opens[starts] = inside[starts]
+    opens[letters] = True
     return np.add.reduceat(opens, starts, dtype=np.int64)
 
 

@@ -224,6 +224,13 @@ def test_lines_that_differ_in_numbers_or_signs_stay(spark):
     assert {r.doc_id for r in got if r.lines_removed} == {5}
 
 
+def test_lines_without_blanks_take_part(spark):
+    passages = ["春天来了花园里的树都开满了白色的花", "はるになるとにわのきにしろいはながさく", "ฤดูใบไม้ผลิมาถึงแล้วดอกไม้บานเต็มสวน"]
+    rows = [(i, "\n".join([f"{i}", *passages, "你好"])) for i in range(2)]
+    got = {r.doc_id: r for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0].text == rows[0][1] and got[1].text == "1\n你好"
+
+
 def test_pipeline_keeps_the_columns(spark):
     import corpus_pipeline
 

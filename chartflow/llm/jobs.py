@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartflow.llm import (bpe, lines, mixing, near_duplicates, quality_model, quality_rules, suffix_model, token_files,
-                           vector_search)
+                           toxicity, vector_codes, vector_search)
 from chartflow.llm.common import read_table
 from chartflow.session import scratch_path
 
@@ -74,3 +74,16 @@ def scored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that it or another document has already shown."""
     return lines.drop_repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "text", "lines_removed")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of sixteen hexadecimal digits for every vector, with the error it leaves."""
+    return vector_codes.compress(read_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance to be toxic; a third of the documents never lend their labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -472,3 +472,15 @@ def dimension_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries per primary artist over all snapshots, in report order."""
     return count_by_artist(spark, data_dir).orderBy("artist_name")
+
+
+def dimension_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published version of the dimension, with the days on which its rows appeared and were replaced."""
+    records = loads.parsed_records(loads.span_landings(read_landings(spark, data_dir), SPAN_START, SPAN_END))
+    return history.dimension_version_history(read_dimension(spark, data_dir), records)
+
+
+def chart_with_stored_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each chart row beside what the dimension held for its key before that day's load."""
+    records = loads.parsed_records(read_landings(spark, data_dir))
+    return history.chart_with_stored_attributes(read_dimension(spark, data_dir), L.records_snapshot_chart(records))

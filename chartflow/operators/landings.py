@@ -12,6 +12,8 @@ except where a body itself is part of the output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -224,12 +226,12 @@ def snapshot_landings(records: DataFrame) -> DataFrame:
                     F.col("_w.landed_at").alias("landed_at"), F.col("_w.chart").alias("chart")))
 
 
-def explode_snapshots(snapshot_rows: DataFrame, key_length: int | None = 5) -> DataFrame:
-    """Chart rows (one per item, in order) of snapshot landings."""
+def explode_snapshots(snapshot_rows: DataFrame, key_length: int | None = 5, keep: Sequence[str] = ()) -> DataFrame:
+    """Chart rows (one per item, in order) of snapshot landings, with the landings' columns named in ``keep``."""
     exploded = snapshot_rows.select(
-        "doc_id", "snapshot_date", "playlist_id", F.posexplode("chart").alias("_pos", "_item"))
+        "doc_id", "snapshot_date", "playlist_id", *keep, F.posexplode("chart").alias("_pos", "_item"))
     return exploded.select(
-        "doc_id", "snapshot_date", "playlist_id", (F.col("_pos") + 1).cast("int").alias("item_pos"),
+        "doc_id", "snapshot_date", "playlist_id", *keep, (F.col("_pos") + 1).cast("int").alias("item_pos"),
         F.col("_item.full_track_id").alias("full_track_id"),
         short_track_id(F.col("_item.full_track_id"), key_length).alias("track_id"),
         *[F.col(f"_item.{f}").alias(f) for f in RECORD_ITEM_FIELDS[1:]],

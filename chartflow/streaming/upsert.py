@@ -4,17 +4,20 @@ State, all written per micro-batch:
 
 * a candidate log: for every batch, the best valid landing it brought per
   (playlist, day) with its flattened chart, partitioned by day;
+* a key log: for every snapshot that a batch made current, the best row of each
+  key in it, and an empty row for each key that the replaced chart held and the
+  new one does not. It is partitioned by a hash of the key, so the rows still in
+  force for some keys are found without reading the others;
 * dimension versions ``<view>__b<batch>_<attempt>``: the dimension plus the origin
   (day, playlist, position) of each key's winning chart row, hidden by the
   view ``<view>``.
 
-Batch ``n`` reads the log of earlier batches for the days it touches
-(partition pruning) and the version of the previous batch. The whole log is
-opened only when a key has vanished from its winning snapshot. A snapshot whose
+Batch ``n`` reads the candidates of earlier batches for the days it touches
+(partition pruning) and the version of the previous batch. A snapshot whose
 landing is superseded re-decides the keys it held: a key still in the new
 landing takes its new row directly (it beats everything the old row beat);
-only keys that vanished from their winning snapshot are re-decided from the
-full log. The result equals loading every day in order, whatever the
+only keys that vanished from their winning snapshot are re-decided, from their
+parts of the key log. The result equals loading every day in order, whatever the
 arrival order or batch boundaries.
 """
 
@@ -35,6 +38,9 @@ from chartflow.sources import catalog
 ORIGIN = ["_o_date", "_o_playlist", "_o_pos"]
 VALUES = [c for c in BUSINESS_COLUMNS if c != "track_id"]
 
+#: Parts of the key log. More parts mean less to read for a lost key and more files a batch.
+KEY_PARTS = 32
+
 
 def _accepted(chart_rows: DataFrame) -> DataFrame:
     rows, _ = conform_to_staging(chart_rows.select(*BUSINESS_COLUMNS, "snapshot_date", "playlist_id", "item_pos"))
@@ -51,10 +57,40 @@ def _best_per_key(rows: DataFrame) -> DataFrame:
                        F.col("_b._k2").alias("_o_pos"), *[F.col(f"_b.{c}").alias(c) for c in VALUES])
 
 
-def _current_snapshots(log: DataFrame) -> DataFrame:
-    best = F.max(F.struct("landed_at", "doc_id", "chart"))
-    return log.groupBy("playlist_id", "snapshot_date").agg(best.alias("_w")).select(
-        "playlist_id", "snapshot_date", F.col("_w.doc_id").alias("doc_id"), F.col("_w.chart").alias("chart"))
+def changed_snapshots(batch_cands: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The snapshots whose current landing changed with this batch, with their new and their replaced chart."""
+    columns = ["playlist_id", "snapshot_date", "landed_at", "doc_id", "chart"]
+    tagged = earlier.select(*columns, F.lit(0).alias("_new")).unionByName(batch_cands.select(*columns, F.lit(1).alias("_new")))
+    landing = F.struct("landed_at", "doc_id", "chart")
+    per_snap = tagged.groupBy("playlist_id", "snapshot_date").agg(
+        F.max(landing).alias("_w"), F.max(F.when(F.col("_new") == 0, landing)).alias("_o"))
+    changed = per_snap.where(F.col("_o").isNull() | (F.col("_o.doc_id") != F.col("_w.doc_id")))
+    return changed.select("playlist_id", "snapshot_date", F.col("_w.doc_id").alias("doc_id"), F.col("_w.chart").alias("chart"),
+                          F.col("_o.chart").alias("replaced"))
+
+
+def _key_part(key: str) -> F.Column:
+    return F.pmod(F.xxhash64(key), F.lit(KEY_PARTS)).cast("int").alias("part")
+
+
+def log_keys(changed: DataFrame, root: str, batch_id: int) -> None:
+    """Add the keys of changed snapshots to the key log; repeating a batch replaces its own entries."""
+    now = _accepted(L.explode_snapshots(changed)).withColumn("row", F.struct("item_pos", *VALUES))
+    before = _accepted(L.explode_snapshots(changed.drop("chart").withColumnRenamed("replaced", "chart")))
+    entry = ["track_id", "snapshot_date", "playlist_id"]
+    rows = now.select(*entry, "row").unionByName(before.select(*entry), allowMissingColumns=True)
+    best = rows.groupBy(*entry).agg(F.min("row").alias("row"))
+    (best.select("*", _key_part("track_id"), F.lit(batch_id).alias("batch_id")).repartition("part")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part", "batch_id").parquet(root))
+
+
+def rows_in_force(spark: SparkSession, root: str, keys: DataFrame, batch_id: int) -> DataFrame:
+    """The rows that current snapshots hold for ``keys``, read from their parts of the key log only."""
+    parts = [r["part"] for r in keys.select(_key_part("track_id")).distinct().collect()]  # at most KEY_PARTS
+    log = spark.read.option("basePath", root).parquet(*[f"{root}/part={p}" for p in parts]).where(F.col("batch_id") <= batch_id)
+    last = (log.join(keys.select("track_id").distinct(), "track_id", "left_semi").groupBy("track_id", "snapshot_date", "playlist_id")
+            .agg(F.max_by("row", "batch_id").alias("row")))
+    return last.where(F.col("row").isNotNull()).select("track_id", "snapshot_date", "playlist_id", "row.*")
 
 
 def initial_state(base_dim: DataFrame) -> DataFrame:
@@ -70,24 +106,14 @@ def _origin_struct(prefix: str) -> F.Column:
                     *[F.col(f"{prefix}{c}").alias(c) for c in VALUES])
 
 
-def advance(spark: SparkSession, prev: DataFrame, base_dim: DataFrame, batch_cands: DataFrame,
-            earlier_log: DataFrame, full_log: Callable[[], DataFrame], days: list) -> tuple[DataFrame, list[DataFrame]]:
-    """The next state version after one batch's snapshot candidates.
+def advance(prev: DataFrame, base_dim: DataFrame, changed: DataFrame,
+            rows_of: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[DataFrame]]:
+    """The next state version after the snapshots that one batch ``changed``.
 
-    Returns the new version and the batch-sized frames it cached, which the
-    caller releases after writing the version.
+    ``rows_of`` finds the rows in force for some keys. Returns the new version
+    and the batch-sized frames it cached, which the caller releases after
+    writing the version.
     """
-    cand_w = batch_cands.select("playlist_id", "snapshot_date", "landed_at", "doc_id", "chart")
-    prior = (earlier_log.where(F.col("snapshot_date").isin(days))
-             .select("playlist_id", "snapshot_date", "landed_at", "doc_id", "chart"))
-    tagged = prior.withColumn("_new", F.lit(0)).unionByName(cand_w.withColumn("_new", F.lit(1)))
-    per_snap = tagged.groupBy("playlist_id", "snapshot_date").agg(
-        F.max(F.struct("landed_at", "doc_id", "chart")).alias("_w"),
-        F.max(F.when(F.col("_new") == 0, F.struct("landed_at", "doc_id"))).alias("_o"))
-    # Touched snapshots whose winning landing changed with this batch.
-    changed = per_snap.where(F.col("_o").isNull() | (F.col("_o.doc_id") != F.col("_w.doc_id"))).select(
-        "playlist_id", "snapshot_date", F.col("_w.doc_id").alias("doc_id"), F.col("_w.chart").alias("chart")
-    ).persist()
     new_rows = _accepted(L.explode_snapshots(changed))
     new_best = _best_per_key(new_rows).persist()
     changed_keys = changed.select(F.col("snapshot_date").alias("_o_date"), F.col("playlist_id").alias("_o_playlist"),
@@ -114,15 +140,10 @@ def advance(spark: SparkSession, prev: DataFrame, base_dim: DataFrame, batch_can
     kept = decided.where(~F.col("_lost") & F.col("_b").isNotNull()).select(
         "track_id", F.col("_b._o_date").alias("_o_date"), F.col("_b._k1").alias("_o_playlist"),
         F.col("_b._k2").alias("_o_pos"), *[F.col(f"_b.{c}").alias(c) for c in VALUES])
-    # Keys that vanished from their winning snapshot: re-decide from the whole log.
-    if lost.limit(1).count():
-        everything = _accepted(L.explode_snapshots(_current_snapshots(full_log()))).join(
-            lost, "track_id", "left_semi")
-        redone = _best_per_key(everything)
-    else:
-        redone = kept.limit(0)
+    # Keys that vanished from their winning snapshot go to their next best row.
+    redone = _best_per_key(rows_of(lost)) if lost.limit(1).count() else kept.limit(0)
     updates = kept.unionByName(redone)
-    return _apply(prev, base_dim, updates, lost, redone), [changed, new_best, decided]
+    return _apply(prev, base_dim, updates, lost, redone), [new_best, decided]
 
 
 def _apply(prev: DataFrame, base_dim: DataFrame, updates: DataFrame, lost: DataFrame, redone: DataFrame) -> DataFrame:
@@ -186,18 +207,19 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base_dim:
         prev_name = shown["upsert.version"]
     prev = spark.table(prev_name) if prev_name else initial_state(base_dim)
 
-    def whole_log() -> DataFrame:
-        return spark.read.parquet(log_root).where(F.col("batch_id") <= batch_id).drop("batch_id")
-
+    nxt, cached = prev, []
     if days:
         touched = read_days(spark, log_root, days)
-        mine = touched.where(F.col("batch_id") == batch_id).drop("batch_id")
-        earlier = touched.where(F.col("batch_id") < batch_id).drop("batch_id")
-        nxt, cached = advance(spark, prev, base_dim, mine, earlier, whole_log, days)
-    else:
-        nxt, cached = prev, []
+        changed = changed_snapshots(touched.where(F.col("batch_id") == batch_id), touched.where(F.col("batch_id") < batch_id)).persist()
+        log_keys(changed, f"{work}/keys", batch_id)
+        nxt, cached = advance(prev, base_dim, changed, lambda keys: rows_in_force(spark, f"{work}/keys", keys, batch_id))
+        cached.append(changed)
     version = f"{view}__b{batch_id}_{uuid.uuid4().hex[:8]}"
-    catalog.write_keyed_table(nxt.select(*DIMENSION_COLUMNS, *ORIGIN), version, buckets=buckets)
+    try:
+        catalog.write_keyed_table(nxt.select(*DIMENSION_COLUMNS, *ORIGIN), version, buckets=buckets)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {version}")  # what this attempt has written of it
+        raise
     for df in cached:
         df.unpersist()
     cols = ", ".join(f"`{c}`" for c in DIMENSION_COLUMNS)
@@ -207,6 +229,18 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base_dim:
     return version
 
 
+def unused_versions(spark: SparkSession, view: str) -> list[str]:
+    """Version tables of ``view`` that neither it nor a replay of its last batch needs.
+
+    Earlier runs leave them behind; they are safe to drop once no reader has them open.
+    """
+    db, _, name = view.rpartition(".")
+    tables = spark.sql(f"SHOW TABLES {f'IN {db} ' if db else ''}LIKE '{name}__b*'").collect()
+    shown = _published(spark, view)
+    used = {shown.get(k, "").rpartition(".")[2] for k in ("upsert.version", "upsert.before")}
+    return [f"{db}.{t['tableName']}" if db else t["tableName"] for t in tables if t["tableName"] not in used]
+
+
 def stream_upsert(spark: SparkSession, source: str, base_dim: DataFrame, work: str, checkpoint: str,
                   view: str, buckets: int | None = None, files_per_batch: int = 1, keep_versions: int = 3) -> DataFrame:
     """Keep the track dimension current as landings arrive; returns the view.

@@ -167,6 +167,34 @@ def test_stream_handles_superseded_snapshots_that_drop_tracks(spark, workspace):
     assert "K5xxx" not in values
 
 
+def test_only_the_lost_keys_parts_of_the_log_are_read(spark, workspace):
+    from chartflow.streaming import upsert
+
+    root, db = workspace
+    tracks = [(f"T{i:04d}x", f"t{i}", "A", 1) for i in range(300)]
+    first, at = DAYS[0], dt.datetime(2024, 1, 1, 8)
+    landings = [(1, "p1", first, at, 200, body(tracks)), (2, "p2", first, at, 200, body(tracks[:5])),
+                (3, "p1", first, at + dt.timedelta(hours=1), 200, body(tracks[1:]))]  # the first track has left this chart
+    for n, row in enumerate(landings):
+        upsert.apply_batch(spark, spark.createDataFrame([row], LANDING_SCHEMA), n, base_dim(spark), f"{root}/w", f"{db}.dim_keys")
+    lost = spark.createDataFrame([("T0000",)], "track_id string")
+    found = upsert.rows_in_force(spark, f"{root}/w/keys", lost, 2)
+    assert [(r.playlist_id, r.item_pos, r.track_name) for r in found.collect()] == [("p2", 1, "t0")]
+    all_parts = {f.split("/part=")[1].split("/")[0] for f in spark.read.parquet(f"{root}/w/keys").inputFiles()}
+    assert len({f.split("/part=")[1].split("/")[0] for f in found.inputFiles()}) == 1 and len(all_parts) > 20
+    stored = spark.table(f"{db}.dim_keys").where("track_id = 'T0000'").collect()
+    assert [r.track_name for r in stored] == ["t0"]
+
+
+def test_versions_of_earlier_runs_are_listed(spark, workspace):
+    from chartflow.streaming import upsert
+
+    root, db = workspace
+    names = [upsert.apply_batch(spark, spark.createDataFrame([row], LANDING_SCHEMA), n, base_dim(spark), f"{root}/w", f"{db}.dim_old")
+             for n, row in enumerate(landings_rows()[:4])]
+    assert sorted(upsert.unused_versions(spark, f"{db}.dim_old")) == sorted(names[:2])
+
+
 def test_backfill_snapshots_returns_dimension_and_summaries(spark, workspace):
     root, db = workspace
     landings = spark.createDataFrame(landings_rows(), LANDING_SCHEMA)

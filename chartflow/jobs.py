@@ -17,10 +17,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartflow.operators import fetches, landings as L, movement, quality, summary
+from chartflow.operators import fetches, landings as L, movement, quality, similarity, standing, summary
 from chartflow.operators.merge import dim_change_audit, merge_matched, merge_not_matched, merge_upsert
 from chartflow.operators.report import render_snapshot_reports, report_corrections as corrections
-from chartflow.plans import history, loads
+from chartflow.plans import history, loads, spans
 from chartflow.schemas import BUSINESS_COLUMNS, CHART_COLUMNS, DIMENSION_COLUMNS, ORIGIN_COLUMNS
 from chartflow.session import scratch_path
 from chartflow.sources import catalog
@@ -484,3 +484,27 @@ def chart_with_stored_attributes(spark: SparkSession, data_dir: str) -> DataFram
     """Each chart row beside what the dimension held for its key before that day's load."""
     records = loads.parsed_records(read_landings(spark, data_dir))
     return history.chart_with_stored_attributes(read_dimension(spark, data_dir), L.records_snapshot_chart(records))
+
+
+# --- across playlists, artists and days ------------------------------------------
+
+def similar_playlists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten playlists most like each playlist by the tracks they charted, ties kept."""
+    return similarity.similar_playlists(chart(spark, data_dir))
+
+
+def distinct_tracks_any_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimated number of different tracks in every span of days, from one stored sketch a day."""
+    path = scratch_path(spark, "day-sketches")
+    spans.store_day_sketches(chart(spark, data_dir), path)
+    return spans.distinct_tracks_any_span(spans.read_day_sketches(spark, path), SPAN_START, SPAN_END)
+
+
+def artist_global_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All artists in one order by chart entries, with the share of entries held so far."""
+    return standing.artist_global_rank(count_by_artist(spark, data_dir))
+
+
+def artist_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each artist is among the artists credited together."""
+    return standing.artist_influence(artist_collaborations(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartflow.schemas import LANDING_COLUMNS
+from chartflow.session import scratch_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,3 +27,14 @@ def read_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.select(*[F.col(c).cast("timestamp_ntz").alias(c) if c in ("updated_at", "created_at")
                        else F.col(c) for c in df.columns])
 
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder of the shared scratch space, and read from there.
+
+    For results that several steps use: they are computed once, and a lost
+    executor does not bring back the steps before.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
-_YEAR = r"^[0-9]{4}$"
+_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
+_YEAR = r"^[0-9]{4}\z"
 
 
 def full_release_date(text: Column) -> Column:

@@ -119,11 +119,10 @@ def write_chart_days(spark: SparkSession, chart: DataFrame, table: str, start, e
     ordered = chart.select(*cols)
     if not spark.catalog.tableExists(table):
         ordered.where(F.lit(False)).write.partitionBy("snapshot_date").format("parquet").saveAsTable(table)
-    catalog.replace_partitions(ordered.hint("rebalance", "snapshot_date"), table)
+    written = catalog.replace_partitions(ordered.hint("rebalance", "snapshot_date"), table, "snapshot_date")
     start, end = as_date(start), as_date(end)
     present = {r[0] for r in spark.table(table).where(
         F.col("snapshot_date").between(F.lit(start), F.lit(end))).select("snapshot_date").distinct().collect()}
-    written = {r[0] for r in ordered.select("snapshot_date").distinct().collect()}
     stale = [d for d in present if d not in written]
     if stale:
         catalog.clear_partitions(spark, table, "snapshot_date", [d.isoformat() for d in stale])

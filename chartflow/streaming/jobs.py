@@ -93,10 +93,9 @@ def stream_artist_counts(spark: SparkSession, source: str, store: str, checkpoin
         ordered = counts.select("playlist_id", "artist_name", "cantidad", "snapshot_date")
         if not spark.catalog.tableExists(table):
             ordered.where(F.lit(False)).write.partitionBy("snapshot_date").format("parquet").saveAsTable(table)
-        catalog.replace_partitions(ordered, table)
-        written = set(_days(spark.table(table).where(F.col("snapshot_date").isin(days))))
-        counted = set(_days(counts))
-        stale = [d.isoformat() for d in written - counted]
+        counted = catalog.replace_partitions(ordered, table, "snapshot_date")
+        present = set(_days(spark.table(table).where(F.col("snapshot_date").isin(days))))
+        stale = [d.isoformat() for d in present - counted]
         if stale:
             catalog.clear_partitions(spark, table, "snapshot_date", stale)
 

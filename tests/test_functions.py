@@ -15,9 +15,9 @@ def one_col(spark, values, ddl="v string"):
 
 
 def test_release_precision(spark):
-    values = ["2023-12-01", "2023-02-30", "2020-06", "2020-13", "1994", "0000", None, "94", "2020-1-01", " 1994"]
+    values = ["2023-12-01", "2023-02-30", "2020-06", "2020-13", "1994", "0000", None, "94", "2020-1-01", " 1994", "2020\n", "2020-05\n", "2020-05-01\n"]
     got = [r[0] for r in one_col(spark, values).select(release_precision(F.col("v"))).collect()]
-    assert got == ["day", "other", "month", "other", "year", "year", "null", "other", "other", "other"]
+    assert got == ["day", "other", "month", "other", "year", "year", "null", "other", "other", "other", "other", "other", "other"]
     dates = [r[0] for r in one_col(spark, ["2024-02-29", "2023-02-29"]).select(full_release_date(F.col("v"))).collect()]
     assert dates == [dt.date(2024, 2, 29), None]
 

@@ -33,3 +33,30 @@ def test_documents_parsed_once_without_python(spark, name):
 def test_name_folding_is_the_only_python_step(spark):
     plan = jobs.artist_name_variants(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1 and plan.count("parseJson") == 1
+
+
+def test_loading_days_computes_the_rows_once(spark, tmp_path):
+    """The days written are noted during the write: a second computation would count the rows again."""
+    import datetime as dt
+
+    from chartflow.plans.loads import write_chart_days
+    from chartflow.schemas import CHART_COLUMNS
+    from chartflow.sources import catalog
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    db = catalog.create_database(spark, "once_db", f"{tmp_path}/wh")
+    days = [dt.date(2024, 1, n) for n in (1, 2, 2)]
+    numbers = {"doc_id", "album_popularity"}
+    schema = ", ".join(f"{c} {'date' if c == 'snapshot_date' else 'int' if c == 'item_pos' else 'long' if c in numbers else 'string'}"
+                       for c in CHART_COLUMNS)
+    rows = spark.createDataFrame([(i, d, "p", i, *["x"] * 6, 1) for i, d in enumerate(days)], schema)
+    write_chart_days(spark, rows, f"{db}.chart", days[0], days[-1])
+    after = write_chart_days(spark, rows.where("item_pos > 0").mapInArrow(count, rows.schema), f"{db}.chart", days[0], days[-1])
+    assert seen.value == 2
+    assert [r.snapshot_date.day for r in after.collect()] == [2, 2]  # the first day has no rows any more

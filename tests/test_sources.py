@@ -8,7 +8,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from chartflow.sources import catalog, jdbc
 from chartflow.sources.files import scan_playlist_json
@@ -35,10 +34,11 @@ def test_scan_landed_files_and_prune_by_day(spark):
     assert got[11].snapshot_date == dt.date(2024, 1, 1) and got[13].playlist_id == "0042"
     assert got[11].tracks["items"][0]["track"]["artists"][0]["name"] == "a"
     assert got[13].tracks is None
-    one_day = df.where(F.col("snapshot_date") == F.lit(dt.date(2024, 1, 2)))
-    plan = one_day._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(snapshot_date" in plan
+    one_day = scan_playlist_json(spark, root, [dt.date(2024, 1, 2), dt.date(2024, 1, 9)])
     assert sorted(r.doc_id for r in one_day.collect()) == [12, 13]
+    assert {r.snapshot_date for r in one_day.collect()} == {dt.date(2024, 1, 2)}
+    assert all("snapshot_date=2024-01-02" in file for file in one_day.inputFiles())
+    assert scan_playlist_json(spark, root, [dt.date(2024, 1, 9)]).collect() == []
 
 
 def test_partitioned_write_replaces_only_days_written(spark):

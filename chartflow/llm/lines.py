@@ -125,16 +125,22 @@ def _slices(batch: pa.RecordBatch, min_words: int):
         at = until
 
 
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_id, text``: different texts that share a ``doc_id`` differ in ``text_id``."""
+    return docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("text_id"), "text")
+
+
 def line_table(docs: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, line, key`` of every line with at least ``min_words`` words."""
+    """``doc_id, text_id, line, key`` of every line with at least ``min_words`` words."""
     def run(batches):
         for batch in batches:
-            ids = batch.column("doc_id").cast(pa.int64())
+            ids, text_ids = batch.column("doc_id").cast(pa.int64()), batch.column("text_id")
             for _, _, _, keys, rows, line in _slices(batch, min_words):
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(rows)), pa.array(line), pa.array(keys.view(np.int64))],
-                                                 names=["doc_id", "line", "key"])
+                rows = pa.array(rows)
+                yield pa.RecordBatch.from_arrays([ids.take(rows), text_ids.take(rows), pa.array(line), pa.array(keys.view(np.int64))],
+                                                 names=["doc_id", "text_id", "line", "key"])
 
-    return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, "doc_id long, line long, key long")
+    return _told_apart(docs).mapInArrow(run, "doc_id long, text_id long, line long, key long")
 
 
 def meeting_points(docs: DataFrame, min_words: int) -> DataFrame:
@@ -245,7 +251,8 @@ def line_links(docs: DataFrame, distinct: DataFrame, min_words: int, least_simil
     met = (meeting_points(docs, min_words).groupBy("point").agg(F.sort_array(F.collect_set("key")).alias("keys"))
            .where(F.size("keys") > 1).select("keys").distinct())
     members = saved(met.select(F.xxhash64("keys").alias("meeting"), F.explode("keys").alias("key")), "met-lines")
-    wanted = (distinct.join(members.select("key").distinct(), "key").groupBy(F.col("first.doc_id").alias("doc_id"))
+    wanted = (distinct.join(members.select("key").distinct(), "key")
+              .groupBy(F.col("first.doc_id").alias("doc_id"), F.col("first.text_id").alias("text_id"))
               .agg(F.collect_list(F.struct("first.line", "key")).alias("lines")))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -256,7 +263,7 @@ def line_links(docs: DataFrame, distinct: DataFrame, min_words: int, least_simil
         keys, texts = zip(*rows, strict=True) if rows else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(texts, pa.string())], names=["key", "compared"])
 
-    texts = map_batches(docs.select("doc_id", "text").join(wanted, "doc_id"), cut, "key long, compared string")
+    texts = map_batches(_told_apart(docs).join(wanted, ["doc_id", "text_id"]), cut, "key long, compared string")
 
     def link(batches):
         for group in whole_groups(batches, ["meeting"]):
@@ -270,17 +277,17 @@ def line_links(docs: DataFrame, distinct: DataFrame, min_words: int, least_simil
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 5, least_similarity: float = 0.8) -> DataFrame:
-    """``doc_id, line`` of the lines to remove (numbered from 0 within their document)."""
+    """``doc_id, text_id, line`` of the lines to remove (numbered from 0 within their text)."""
     lines = saved(line_table(docs, min_words), "lines")
     distinct = saved(lines.groupBy("key").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("n")), "distinct-lines")
+        F.min(F.struct("doc_id", "text_id", "line")).alias("first"), F.count("*").alias("n")), "distinct-lines")
     groups = connected_components(line_links(docs, distinct, min_words, least_similarity)).withColumnRenamed("node", "key")
     members = groups.join(distinct.select("key", "first"), "key")
     linked = (members.join(members.groupBy("component").agg(F.min("first").alias("stays")), "component")
               .select("key", "stays"))
     stays = (distinct.join(linked, "key", "left").where("n > 1 OR stays IS NOT NULL")
              .select("key", F.coalesce("stays", "first").alias("stays")))
-    return lines.join(stays, "key").where(F.struct("doc_id", "line") != F.col("stays")).select("doc_id", "line")
+    return lines.join(stays, "key").where(F.struct("doc_id", "text_id", "line") != F.col("stays")).select("doc_id", "text_id", "line")
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5, least_similarity: float = 0.8) -> DataFrame:
@@ -288,12 +295,14 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5, least_similarity: f
 
     Every row and every other column comes back, even if no line is left; a
     null text stays null. Lines of fewer than ``min_words`` words always stay.
-    Rows that share a ``doc_id`` are treated as one document, rows without one
-    are left as they are. A column named ``lines_removed`` is replaced.
+    Rows that agree in ``doc_id`` and text count as one document; texts that only
+    share the id are told apart. Rows without an id are left as they are. A column named ``lines_removed`` is replaced.
     """
     docs = docs.drop("lines_removed")
-    gone = repeated_lines(docs, min_words, least_similarity).groupBy("doc_id").agg(F.collect_set("line").alias("lines_removed"))
-    joined = docs.join(gone, "doc_id", "left").select(*docs.columns, "lines_removed")
+    gone = repeated_lines(docs, min_words, least_similarity).groupBy(
+        F.col("doc_id").alias("gone_id"), "text_id").agg(F.collect_set("line").alias("lines_gone"))
+    here = docs.alias("d").join(gone.alias("g"), (F.col("d.doc_id") == F.col("g.gone_id")) & (F.xxhash64("d.text") == F.col("g.text_id")), "left")
+    joined = here.select("d.*", F.col("g.lines_gone").alias("lines_removed"))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     at = docs.columns.index("text")
 

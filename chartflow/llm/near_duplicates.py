@@ -155,7 +155,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
 
 
 def one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is its group's ``component_id``; rows without an id stay."""
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    with_id = docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi")
-    return with_id.unionByName(docs.where("doc_id IS NULL"))
+    """The rows of ``docs`` whose ``doc_id`` is its group's ``component_id``; rows without an id stay.
+
+    Of rows that agree in id and text one stays.
+    """
+    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    single, repeated = kept.where("rows = 1").select("doc_id"), kept.where("rows > 1").select("doc_id")
+    with_id = docs.where("doc_id IS NOT NULL")
+    once = with_id.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return with_id.join(single, "doc_id", "left_semi").unionByName(once).unionByName(docs.where("doc_id IS NULL"))

@@ -147,12 +147,12 @@ def missing_snapshot_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def short_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-character keys shared by different full track ids."""
-    return quality.short_key_collisions(L.flatten_tracks(inspected(spark, data_dir)))
+    return quality.short_key_collisions(L.flatten_tracks(inspected(spark, data_dir), keep_copies=True))
 
 
 def case_only_key_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-character keys that differ only by letter case."""
-    return quality.case_only_key_clashes(L.flatten_tracks(inspected(spark, data_dir)))
+    return quality.case_only_key_clashes(L.flatten_tracks(inspected(spark, data_dir), keep_copies=True))
 
 
 def restore_full_track_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -141,9 +141,14 @@ def _chart_rows(inspected: DataFrame, key_length: int | None = 5) -> DataFrame:
     )
 
 
-def flatten_tracks(inspected: DataFrame, key_length: int | None = 5) -> DataFrame:
-    """One chart row per item of every valid landing (each distinct ``doc_id``)."""
-    return _chart_rows(inspected, key_length).dropDuplicates(["doc_id", "item_pos"])
+def flatten_tracks(inspected: DataFrame, key_length: int | None = 5, keep_copies: bool = False) -> DataFrame:
+    """One chart row per item of every valid landing (each distinct ``doc_id``).
+
+    With ``keep_copies`` replayed landings repeat their rows, which spares a
+    shuffle where repeats make no difference.
+    """
+    rows = _chart_rows(inspected, key_length)
+    return rows if keep_copies else rows.dropDuplicates(["doc_id", "item_pos"])
 
 
 def flatten_parsed(docs: DataFrame, key_length: int | None = 5) -> DataFrame:

@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -33,6 +34,8 @@ SEEKABLE_MAGIC = 0x8F92EAB1
 ENTRY = np.dtype([("compressed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 FOOTER = np.dtype([("frames", "<u4"), ("flags", "u1"), ("magic", "<u4")])
 CHECKSUMS_PRESENT = 0x80
+#: Stands for a missing id: the largest number, so that ids before it keep their place.
+NO_ID = (1 << 63) - 1
 
 
 def _skippable(magic: int, content: bytes) -> bytes:
@@ -101,8 +104,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
     """Encode every text and write the files; returns one row per file.
 
     ``docs`` has ``doc_id`` and ``text``; a null text is empty, ``end_id``
-    closes every document, and documents without an id are refused, because the
-    files are addressed by it. The result has ``path, first_doc, n_docs,
+    closes every document. Documents without an id come last, under the reserved
+    id ``NO_ID``. The result has ``path, first_doc, n_docs,
     n_tokens, start``, where ``start`` counts the tokens of all files before.
     A file gets its final name only once it is whole, and the manifest lists
     just the files of successful tasks, so repeated attempts do no harm.
@@ -113,10 +116,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
         encoder, end = chunk_encoder(tokenizer_json), np.array([end_id], dtype="<u4").tobytes()
         packer = zstandard.ZstdCompressor(level=1)
         for batch in batches:
-            if batch.column("doc_id").null_count:
-                raise ValueError("a document without doc_id cannot be stored")
             ids = [packer.compress(x + end) for x in map(encoder.encode, texts_of(batch))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").cast(pa.int64()), pa.array(ids, pa.binary())],
+            yield pa.RecordBatch.from_arrays([pc.fill_null(batch.column("doc_id").cast(pa.int64()), NO_ID), pa.array(ids, pa.binary())],
                                              names=["doc_id", "ids"])
 
     def write(batches):
@@ -152,7 +153,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
 
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
-    """Every document of the files: ``doc_id, start, n_tokens, ids_crc32``.
+    """Every document of the files: ``doc_id`` (null for ``NO_ID``), ``start, n_tokens, ids_crc32``.
 
     ``start`` counts the tokens of all documents before it.
     """
@@ -170,7 +171,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                      pa.array(sizes), pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     spread = files.where(F.col("n_docs") > 0).repartition(max(1, files.count()), "path")
-    return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    found = spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return found.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
 
 
 def token_file_digest(docs: DataFrame, tokenizer_json: str, folder: str) -> DataFrame:

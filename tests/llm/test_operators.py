@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -67,12 +68,13 @@ def test_token_counts_of_odd_rows(docs, none, byte_bpe):
 
 def test_token_files_hold_what_the_tokenizer_gives(spark, docs, none, byte_bpe):
     library = Tokenizer.from_str(byte_bpe)
-    known = docs.where("doc_id IS NOT NULL")
     folder = scratch_path(spark, "test-tokens")
-    files = token_files.write_token_files(known, byte_bpe, folder, n_files=3)
+    files = token_files.write_token_files(docs, byte_bpe, folder, n_files=3)
     got = token_files.read_token_files(files, folder).orderBy("start").collect()
-    texts = sorted((i, t or "") for i, t, _ in ROWS if i is not None)
-    assert [r.n_tokens for r in got] == [len(library.encode(t, add_special_tokens=False).ids) + 1 for _, t in texts]
+    texts = sorted(((i, t or "") for i, t, _ in ROWS), key=lambda row: (row[0] is None, row[0]))  # without an id: last
+    ids = [[*library.encode(t, add_special_tokens=False).ids, 0] for _, t in texts]
+    assert [(r.doc_id, r.n_tokens, r.ids_crc32) for r in got] == [
+        (i, len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for (i, _), x in zip(texts, ids, strict=True)]
     assert [r.start for r in got] == np.cumsum([0] + [r.n_tokens for r in got[:-1]]).tolist()
     assert token_files.token_file_digest(none, byte_bpe, scratch_path(spark, "test-tokens")).count() == 0
 

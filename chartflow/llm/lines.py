@@ -2,12 +2,15 @@
 
 Lines are compared with ASCII letters in lower case and each run of blanks as
 one; everything else counts as it stands. Lines that are equal then are one
-line. Different ones are linked when their edit similarity is high enough. To
-meet, two lines must share two neighbours in a ring of minima: each minimum is
-the least of a line's grams of eight bytes under one hash function. Changed
-words leave the grams between them whole, so nearly all similar lines meet, and
-unrelated ones rarely do. Of every connected group one occurrence stays, the
-first by document and line number.
+line. Different ones are linked when their edit similarity is high enough. Of
+every connected group one occurrence stays, the first by document and line
+number.
+
+To meet, two lines must have a block of words in common. Blocks end where the
+words say so, not after a fixed number, so an edit changes the blocks around it
+and leaves the others as they were: with more blocks than edits, one is whole.
+Lines that meet are compared by the bits of their SimHashes first; only texts
+whose SimHashes are near are fetched and compared letter by letter.
 """
 
 from __future__ import annotations
@@ -21,12 +24,12 @@ from chartflow.llm.byte_words import SLICE_BYTES, hash_words, mixed, powers, tex
 from chartflow.llm.common import map_batches, saved, texts_of, whole_groups
 from chartflow.llm.components import connected_components
 
-#: Bytes of a gram, and the odd factors of the hash functions that order the grams.
-GRAM_BYTES = 8
-FACTORS = np.random.default_rng(11).integers(0, 1 << 31, 48, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-MEETING, CHECKING = FACTORS[:24], FACTORS[24:]
-#: From this many texts on, those that meet are first compared by further minima.
-MANY_TEXTS = 50
+#: How blocks are cut in lines of a number of words: a block begins at a word whose hash is the least among so many words
+#: before and after it. The ranges overlap, so that lines of nearly the same length are cut alike at least once.
+BLOCKS = [(1, range(0, 20)), (2, range(12, 80)), (3, range(48, 1 << 62))]
+#: Bits in which the SimHashes of similar lines differ at most: so many, and more in lines of few characters,
+#: where one edit weighs more.
+NEAR_BITS, SHORT_LINE_BITS = 18, 400
 #: Lines byte by byte as they are compared.
 COMPARED = np.arange(256, dtype=np.uint8)
 COMPARED[ord("A"):ord("Z") + 1] += 32
@@ -78,29 +81,56 @@ def hash_lines(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return keys
 
 
-def least_grams(data: np.ndarray, starts: np.ndarray, chosen: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """For each factor, the least hash among the grams of each chosen line (positions in ``starts``)."""
-    compared, kept = COMPARED[data], np.zeros(len(starts), bool)
-    kept[chosen] = True
-    blank = compared == ord(" ")
-    used = np.repeat(kept, np.diff(np.append(starts, len(data))))
-    used[1:] &= ~(blank[1:] & blank[:-1])
-    used[starts] &= ~blank[starts]
-    starts = np.concatenate([[0], np.cumsum(used)])[starts[chosen]]
-    compared = np.append(compared[used], np.zeros(GRAM_BYTES, np.uint8))
-    n = len(compared) - GRAM_BYTES
-    grams = np.zeros(n, np.uint64)
-    for i in range(GRAM_BYTES):
-        grams |= compared[i:i + n].astype(np.uint64) << np.uint64(8 * i)
-    grams = (mixed(grams) >> np.uint64(32)).astype(np.uint32)
-    across = (np.append(starts[1:], n)[:, None] - np.arange(1, GRAM_BYTES)).ravel()
-    across = across[across >= 0]
-    out = np.empty((len(factors), len(starts)), np.uint32)
-    for i, factor in enumerate(factors):
-        hashes = grams * factor
-        hashes[across] = 0xFFFFFFFF
-        out[i] = np.minimum.reduceat(hashes, starts)
-    return out
+def simhashes(features: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Of the features (64-bit hashes) from each start to the next: the bits that over half of them have."""
+    half = np.diff(np.append(starts, len(features))).astype(np.uint64) // np.uint64(2)
+    low, found = np.uint64(0xFFFFFFFF), np.zeros(len(starts), np.uint64)
+    for bit in np.arange(32, dtype=np.uint64):  # two bits at once, one in each half of the sum
+        ones = np.add.reduceat(features >> bit & np.uint64(1 << 32 | 1), starts)
+        found |= (ones & low > half).astype(np.uint64) << bit | (ones >> np.uint64(32) > half).astype(np.uint64) << bit + np.uint64(32)
+    return found
+
+
+def word_blocks(words: np.ndarray, line: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the blocks of ``words`` and the line of each; blocks of one or two common words are left out."""
+    opens = np.ones(len(words), bool)
+    for i in range(1, reach + 1):
+        same = line[i:] == line[:-i]
+        opens[i:] &= ~(same & (words[:-i] <= words[i:]))
+        opens[:-i] &= ~(same & (words[i:] < words[:-i]))
+    opens[:1] = True
+    opens[1:] |= line[1:] != line[:-1]
+    first = np.flatnonzero(opens)
+    size = np.diff(np.append(first, len(words)))
+    place = np.arange(len(words)) - np.repeat(first, size)
+    blocks = mixed(np.add.reduceat(words * powers(int(place.max()) + 1)[place], first) + np.uint64(reach))
+    return blocks[size >= min(reach + 1, 3)], line[first][size >= min(reach + 1, 3)]
+
+
+def fingerprint(data: np.ndarray, starts: np.ndarray, chosen: np.ndarray):
+    """SimHashes and characters of the chosen lines (positions in ``starts``, ascending), their blocks and the line of each."""
+    compared = COMPARED[data]
+    letters, unspaced = unspaced_letters(data)
+    begins = np.union1d(starts, np.append(letters, np.flatnonzero(unspaced[:-1] & ~unspaced[1:]) + 1)) if len(letters) else starts
+    first, words = hash_words(compared, compared != ord(" "), begins)
+    blank, number = compared == ord(" "), np.full(len(starts), -1)
+    counted = data & 0xC0 != 0x80
+    counted[1:] &= ~(blank[1:] & blank[:-1])
+    number[chosen] = np.arange(len(chosen))
+    line = number[np.searchsorted(starts, first, side="right") - 1]
+    words, line = words[line >= 0], line[line >= 0]
+    begin = np.searchsorted(line, np.arange(len(chosen)))
+    after = np.append(words[1:], np.uint64(0))
+    after[begin[1:] - 1] = 0
+    prints = simhashes(mixed(words * powers(2)[1] + after), begin)
+    length, blocks, owners = np.bincount(line, minlength=len(chosen)), [], []
+    for reach, lengths in BLOCKS:
+        here = ((length >= lengths.start) & (length < lengths.stop))[line]
+        if here.any():
+            found = word_blocks(words[here], line[here], reach)
+            blocks.append(found[0])
+            owners.append(found[1])
+    return prints, np.add.reduceat(counted, starts, dtype=np.int64)[chosen], np.concatenate(blocks), np.concatenate(owners)
 
 
 def _slices(batch: pa.RecordBatch, min_words: int):
@@ -144,20 +174,67 @@ def line_table(docs: DataFrame, min_words: int) -> DataFrame:
 
 
 def meeting_points(docs: DataFrame, min_words: int) -> DataFrame:
-    """``point, key``: lines that may be similar share a point."""
+    """``block, size, key, print`` for each block of each line; ``size`` is in characters, ``print`` the line's SimHash."""
     def run(batches):
         for batch in batches:
             for data, starts, kept, keys, _, _ in _slices(batch, min_words):
-                keys, first = np.unique(keys, return_index=True)
-                if len(keys):
-                    least = least_grams(data, starts, np.sort(kept[first]), MEETING).astype(np.uint64)
-                    keys = keys[np.argsort(kept[first])]
-                    for i, (one, other) in enumerate(zip(least, np.roll(least, -1, axis=0), strict=True)):
-                        points = mixed(mixed(one << np.uint64(32) | other) + np.uint64(i))
-                        yield pa.RecordBatch.from_arrays([pa.array(points.view(np.int64)), pa.array(keys.view(np.int64))],
-                                                         names=["point", "key"])
+                if not len(keys):
+                    continue
+                first = np.sort(np.unique(keys, return_index=True)[1])
+                prints, sizes, blocks, line = fingerprint(data, starts, kept[first])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (blocks.view(np.int64), sizes[line], keys[first][line].view(np.int64), prints[line].view(np.int64))],
+                    names=["block", "size", "key", "print"])
+
+    return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, "block long, size long, key long, print long")
 
-    return docs.where("doc_id IS NOT NULL").select("doc_id", "text").mapInArrow(run, "point long, key long")
+
+def _near_lines(block: np.ndarray, size: np.ndarray, key: np.ndarray, prints: np.ndarray, least: float) -> pa.RecordBatch:
+    """``meeting, key, print`` of the lines with another near them in their block; rows come sorted by block and size.
+
+    Blocks that bring the same lines together get the same ``meeting``.
+    """
+    again = np.zeros(len(block), bool)
+    again[1:] = (block[1:] == block[:-1]) & (key[1:] == key[:-1])
+    block, size, key, prints = (x[~again] for x in (block, size, key, prints))
+    prints = prints.view(np.uint64)
+    near, at, step = np.zeros(len(block), bool), np.arange(len(block)), 1
+    while len(at := at[at + step < len(block)]):
+        at = at[(block[at] == block[at + step]) & (size[at + step] * least <= size[at] + 2)]
+        bits = np.bitwise_count(prints[at] ^ prints[at + step])
+        close = at[(bits <= NEAR_BITS + SHORT_LINE_BITS // size[at]) & (key[at] != key[at + step])]
+        near[close] = near[close + step] = True
+        step += 1
+    block, key, prints = block[near], key[near], prints[near]
+    meeting = np.zeros(len(block), np.uint64)
+    if len(block):
+        first = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
+        together = np.add.reduceat(mixed(key.view(np.uint64)), first)
+        meeting = np.repeat(together, np.diff(np.append(first, len(block))))
+    return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (meeting, key, prints)], names=["meeting", "key", "print"])
+
+
+def near_lines(points: DataFrame, least: float) -> DataFrame:
+    """``meeting, key, print``: groups of lines that share a block and have a near SimHash among them."""
+    def run(batches):
+        held: list[list[np.ndarray]] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            columns = [c.to_numpy() for c in batch.columns]
+            last = int(np.searchsorted(columns[0], columns[0][-1]))
+            if last or held and held[0][0][0] != columns[0][0]:
+                held.append([c[:last] for c in columns])
+                whole, rest = [np.concatenate(c) for c in zip(*held, strict=True)], [c[last:] for c in columns]
+                held = [rest]
+                yield _near_lines(*whole, least)
+            else:
+                held.append(columns)
+        if held:
+            yield _near_lines(*[np.concatenate(c) for c in zip(*held, strict=True)], least)
+
+    return (points.repartition("block").sortWithinPartitions("block", "size", "key")
+            .mapInArrow(run, "meeting long, key long, print long").dropDuplicates(["meeting", "key"]))
 
 
 def _shared_start(a: str, b: str) -> int:
@@ -218,26 +295,27 @@ def _trigrams(text: str) -> set[str]:
     return {text[i:i + 3] for i in range(len(text) - 2)}
 
 
-def similar_links(texts: list[str], least: float) -> list[tuple[int, int]]:
+def similar_links(texts: list[str], prints: np.ndarray, least: float) -> list[tuple[int, int]]:
     """Links that connect all similar texts: every text found is asked once for those not found yet."""
     links, waiting, asking = [], np.arange(len(texts)), []
-    grams = [_trigrams(t) for t in texts]
-    minima = None
-    if len(texts) >= MANY_TEXTS:
-        lines = [t.encode() + b"\n" for t in texts]
-        starts = np.cumsum([0] + [len(x) for x in lines[:-1]])
-        minima = least_grams(np.frombuffer(b"".join(lines), np.uint8), starts, waiting, CHECKING).T.copy()
+    grams: dict[int, set[str]] = {}
+
+    def grams_of(i: int) -> set[str]:
+        if i not in grams:
+            grams[i] = _trigrams(texts[i])
+        return grams[i]
 
     def near(one: int, other: int) -> bool:
         most = (1 - least) * max(len(texts[one]), len(texts[other]))  # an edit changes three trigrams at most
-        return (len(grams[one] & grams[other]) >= max(len(grams[one]), len(grams[other])) - 3 * most
-                and similar(texts[one], texts[other], least))
+        a, b = grams_of(one), grams_of(other)
+        return len(a & b) >= max(len(a), len(b)) - 3 * most and similar(texts[one], texts[other], least)
 
+    bits = NEAR_BITS + np.array([SHORT_LINE_BITS // max(1, len(t)) for t in texts])
     while len(waiting):
         if not asking:
             asking, waiting = [int(waiting[0])], waiting[1:]
         one = asking.pop()
-        likely = np.ones(len(waiting), bool) if minima is None else (minima[waiting] == minima[one]).sum(axis=1) > 1
+        likely = np.bitwise_count(prints[waiting] ^ prints[one]) <= np.maximum(bits[waiting], bits[one])
         likely[likely] = [near(one, k) for k in waiting[likely].tolist()]
         found = waiting[likely].tolist()
         links += [(one, k) for k in found]
@@ -248,9 +326,7 @@ def similar_links(texts: list[str], least: float) -> list[tuple[int, int]]:
 
 def line_links(docs: DataFrame, distinct: DataFrame, min_words: int, least_similarity: float) -> DataFrame:
     """Links ``a, b`` between keys of similar lines; ``distinct`` has ``key, first``."""
-    met = (meeting_points(docs, min_words).groupBy("point").agg(F.sort_array(F.collect_set("key")).alias("keys"))
-           .where(F.size("keys") > 1).select("keys").distinct())
-    members = saved(met.select(F.xxhash64("keys").alias("meeting"), F.explode("keys").alias("key")), "met-lines")
+    members = saved(near_lines(meeting_points(docs, min_words), least_similarity), "met-lines")
     wanted = (distinct.join(members.select("key").distinct(), "key")
               .groupBy(F.col("first.doc_id").alias("doc_id"), F.col("first.text_id").alias("text_id"))
               .agg(F.collect_list(F.struct("first.line", "key")).alias("lines")))
@@ -267,7 +343,7 @@ def line_links(docs: DataFrame, distinct: DataFrame, min_words: int, least_simil
 
     def link(batches):
         for group in whole_groups(batches, ["meeting"]):
-            links = similar_links(group["compared"].to_pylist(), least_similarity)
+            links = similar_links(group["compared"].to_pylist(), group["print"].to_numpy().view(np.uint64), least_similarity)
             if links:
                 keys, (a, b) = group["key"].to_numpy(), np.array(links).T
                 yield pa.RecordBatch.from_arrays([pa.array(keys[a]), pa.array(keys[b])], names=["a", "b"])

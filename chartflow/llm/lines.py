@@ -15,6 +15,8 @@ whose SimHashes are near are fetched and compared letter by letter.
 
 from __future__ import annotations
 
+from difflib import SequenceMatcher
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -279,11 +281,21 @@ def edit_distance(a: str, b: str, most: float = float("inf")) -> int:
     return distance
 
 
+def _word_edits(a: str, b: str) -> int:
+    """Letters to edit if only whole words are replaced, which is quick to find and never below the edit distance."""
+    ours, theirs = a.split(" "), b.split(" ")
+    runs = SequenceMatcher(None, ours, theirs, autojunk=False).get_opcodes()
+    return sum(max(sum(len(w) + 1 for w in ours[i:j]), sum(len(w) + 1 for w in theirs[k:m]))
+               for kind, i, j, k, m in runs if kind != "equal")
+
+
 def similar(a: str, b: str, least: float) -> bool:
     """Whether at least the share ``least`` of the longer text is left untouched by the edits."""
     most = (1 - least) * max(len(a), len(b))
     a, b = _differing(a, b)
-    return max(len(a), len(b)) <= most or abs(len(a) - len(b)) <= most and edit_distance(a, b, most) <= most
+    if max(len(a), len(b)) <= most or abs(len(a) - len(b)) > most:
+        return max(len(a), len(b)) <= most
+    return _word_edits(a, b) <= most or edit_distance(a, b, most) <= most
 
 
 def compared_text(line: str) -> str:

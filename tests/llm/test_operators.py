@@ -220,6 +220,20 @@ def test_similar_lines_of_any_length_are_found(spark):
     assert len(similar) > 150 and found <= similar and len(found) >= 0.97 * len(similar)
 
 
+def test_a_thousand_similar_lines_are_one_group(spark):
+    words = [f"{chr(97 + i)}{chr(122 - i)}word{i}" for i in range(24)]  # made-up lines, each with two words of its own
+    rows = [(i, " ".join([*words[:i % 20], f"own{i}", *words[i % 20 + 1:23], f"last{i}"])) for i in range(1000)]
+    gone = lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in gone.collect()} == set(range(1, 1000))
+
+
+def test_word_edits_never_undercut_the_edit_distance():
+    random = np.random.default_rng(8)
+    for _ in range(300):
+        a, b = (" ".join(random.choice(["a", "bc", "the", "then", ""], random.integers(0, 9))) for _ in range(2))
+        assert lines._word_edits(a, b) >= lines.edit_distance(a, b)
+
+
 def test_lines_that_differ_in_numbers_or_signs_stay(spark):
     rows = [(1, "12 34 56 78 90"), (2, "21 43 65 87 09"), (3, "a = b + c * d - e"), (4, "a < b / c | d % e"), (5, "12 34  56 78 90")]
     got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()

@@ -38,6 +38,8 @@ END_KEY = np.uint64(0x5EED0FE7D0F7E87)
 COMMON_SHARE = 0.001
 #: Occurrences for one task's branches, and bytes of text that make a block.
 BRANCH_TOKENS, BLOCK_BYTES = 2_000_000, 8 << 20
+#: Occurrences whose contexts are worked on at once within a task.
+CONTEXT_TOKENS = 200_000
 
 #: A block's own row has the fields about its texts, the rows of its parts have ``occurrences``.
 PIECES = pa.schema([
@@ -158,6 +160,25 @@ def grow_and_score(w1: np.ndarray, w2: np.ndarray, symbol: np.ndarray, learnt: n
     return np.log10(given / chances[symbol])
 
 
+def context_gains(w1: np.ndarray, w2: np.ndarray, symbol: np.ndarray, learnt: np.ndarray, chances: np.ndarray,
+                  least_gain: float, at_once: int = CONTEXT_TOKENS) -> np.ndarray:
+    """``grow_and_score`` over whole contexts, about ``at_once`` occurrences at a time.
+
+    A context's gain needs its own occurrences only, so the working memory follows the
+    slice, or the largest single context, and not all that was given.
+    """
+    context = w1.astype(np.uint32) << 16 | np.where(chances[w1] > COMMON_SHARE, w2, 0).astype(np.uint32)
+    order = np.argsort(context, kind="stable")
+    context, gains, start = context[order], np.zeros(len(order)), 0
+    while start < len(order):
+        last = context[min(start + at_once, len(order)) - 1]
+        end = int(np.searchsorted(context, last, side="right"))
+        own = order[start:end]
+        gains[own] = grow_and_score(w1[own], w2[own], symbol[own], learnt[own], chances, least_gain)
+        start = end
+    return gains
+
+
 def _frequencies(counts: DataFrame) -> tuple[WordFrequencies, np.ndarray]:
     """The bounded table that every task needs, and each symbol's chance without context."""
     is_end = F.col("key") == int(END_KEY)
@@ -206,7 +227,7 @@ def _branches(batches, chances: np.ndarray, least_gain: float):
         w1, w2, symbol = (np.concatenate([np.frombuffer(x, np.uint16, k, 2 * i * k) for x, k in zip(packed, n, strict=True)])
                           for i in range(3))
         text = np.concatenate([np.frombuffer(x, np.uint32, k, 6 * k) for x, k in zip(packed, n, strict=True)])
-        gains = grow_and_score(w1, w2, symbol, (text & 1).astype(bool), chances, least_gain)
+        gains = context_gains(w1, w2, symbol, (text & 1).astype(bool), chances, least_gain)
         start = 0
         for block, k in zip(group["block"].to_pylist(), n, strict=True):
             texts, at = np.unique(text[start:start + k] >> 1, return_inverse=True)

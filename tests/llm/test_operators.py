@@ -255,3 +255,22 @@ def test_pipeline_keeps_the_columns(spark):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         out = stage(spark, docs, folder)
         assert out.columns == docs.columns and stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_contexts_are_scored_alike_in_slices_and_at_once(monkeypatch):
+    random = np.random.default_rng(5)
+    w1, w2, symbol = (random.zipf(1.4, 20_000).clip(1, 300).astype(np.uint16) for _ in range(3))
+    learnt, chances = random.random(20_000) < 0.8, np.full(1 << 16, 1e-4)
+    chances[:20] = 0.01  # common words
+    whole = suffix_model.grow_and_score(w1, w2, symbol, learnt, chances, 3.0)
+    sizes = []
+
+    def noted(*given):
+        sizes.append(len(given[0]))
+        return grow_and_score(*given)
+
+    grow_and_score = suffix_model.grow_and_score
+    monkeypatch.setattr(suffix_model, "grow_and_score", noted)
+    sliced = suffix_model.context_gains(w1, w2, symbol, learnt, chances, 3.0, at_once=500)
+    assert np.array_equal(sliced, whole) and np.any(whole)
+    assert len(sizes) > 10 and sum(sizes) == 20_000

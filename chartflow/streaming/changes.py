@@ -62,7 +62,7 @@ def stream_count_changes(spark: SparkSession, source: str, store: str, changes:
         before = landed.where("false")
         if days:
             latest = F.max(F.struct("landed_at", "doc_id", "counts")).alias("_w")
-            write_by_day(landed.groupBy(*SNAPSHOT).agg(latest).select(*SNAPSHOT, "_w.*"), store, batch_id)
+            write_by_day(landed.groupBy(*SNAPSHOT).agg(latest).select(*SNAPSHOT, "_w.*"), store, batch_id, days)
             earlier = read_days(spark, store, days).where(F.col("batch_id") < batch_id)
             before = earlier.groupBy(*SNAPSHOT).agg(latest).select(*SNAPSHOT, "_w.*")
         count_changes(landed, before).write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")

@@ -10,6 +10,8 @@ that makes them independent of arrival order and batch boundaries.
 
 from __future__ import annotations
 
+from collections.abc import Sized
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +35,24 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def write_by_day(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``root/snapshot_date=<day>/batch_id=<n>``.
+def gathered_by_day(df: DataFrame, days: Sized) -> DataFrame:
+    """``df`` dealt out so that each task writes one or a few of the ``days``.
+
+    Otherwise every task would write a file for every day. A day with many
+    playlists is shared by several tasks, as far as there are more tasks than days.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.xxhash64("playlist_id"), F.lit(max(1, tasks // max(1, len(days)))))
+    return df.repartition(tasks, "snapshot_date", share)
+
+
+def write_by_day(df: DataFrame, root: str, batch_id: int, days: Sized) -> None:
+    """Write one micro-batch's rows, which belong to ``days``, under ``root/snapshot_date=<day>/batch_id=<n>``.
 
     Day folders come first, so a later batch lists only the days it touches;
     dynamic overwrite replaces exactly this batch's folders on a replay.
     """
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+    (gathered_by_day(df, days).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot_date", "batch_id").parquet(root))
 
 
@@ -59,7 +72,7 @@ def _store_batch(batch: DataFrame, batch_id: int, store: str) -> list:
     records = L.landing_records(L.inspect_landings(batch)).persist()
     days = _days(records)
     if days:
-        write_by_day(records, store, batch_id)
+        write_by_day(records, store, batch_id, days)
     records.unpersist()
     return days
 
@@ -93,7 +106,7 @@ def stream_artist_counts(spark: SparkSession, source: str, store: str, checkpoin
         ordered = counts.select("playlist_id", "artist_name", "cantidad", "snapshot_date")
         if not spark.catalog.tableExists(table):
             ordered.where(F.lit(False)).write.partitionBy("snapshot_date").format("parquet").saveAsTable(table)
-        counted = catalog.replace_partitions(ordered, table, "snapshot_date")
+        counted = catalog.replace_partitions(gathered_by_day(ordered, days), table, "snapshot_date")
         present = set(_days(spark.table(table).where(F.col("snapshot_date").isin(days))))
         stale = [d.isoformat() for d in present - counted]
         if stale:
@@ -133,7 +146,7 @@ def stream_late_landing_alerts(spark: SparkSession, source: str, store: str, ale
         if not days:
             meta.unpersist()
             return
-        write_by_day(meta, store, batch_id)
+        write_by_day(meta, store, batch_id, days)
         keys = meta.select("playlist_id", "snapshot_date").distinct()
         # Every landing so far of the playlist-days this batch touched: a landing that
         # arrives out of order can turn an earlier alert's flag on, so all late

@@ -195,7 +195,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base_dim:
     cands = L.snapshot_landings(records).persist()
     days = [r[0] for r in cands.select("snapshot_date").distinct().collect()]
     if days:
-        write_by_day(cands, log_root, batch_id)
+        write_by_day(cands, log_root, batch_id, days)
     records.unpersist()
     cands.unpersist()
     shown = _published(spark, view)

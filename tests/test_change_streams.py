@@ -8,6 +8,7 @@ import os
 
 from chartflow.schemas import LANDING_SCHEMA
 from chartflow.streaming.changes import stream_count_changes, stream_overdue_snapshots
+from chartflow.streaming.jobs import read_days, write_by_day
 
 
 def day(n: int) -> dt.date:
@@ -70,3 +71,13 @@ def test_overdue_charts_are_reported_once_with_bounded_state(spark, tmp_path):
     run()
     sizes = [spark.read.parquet(f"{work}/state/batch_id={b}").count() for b in range(3, 8)]
     assert max(sizes) <= 4
+
+
+def test_a_batch_leaves_few_files_for_each_day(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8).selectExpr("id AS doc_id", "concat('p', id % 20) AS playlist_id",
+                                                "date_add(DATE'2024-01-01', cast(id % 10 AS int)) AS snapshot_date")
+    days = [r[0] for r in rows.select("snapshot_date").distinct().collect()]
+    write_by_day(rows, str(tmp_path / "store"), 3, days)
+    files = list((tmp_path / "store").glob("snapshot_date=*/batch_id=3/*.parquet"))
+    assert len(files) == 10  # and not one for each day of each of the 8 tasks
+    assert read_days(spark, str(tmp_path / "store"), days).count() == 400

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from chartflow import jobs
+from chartflow.operators import similarity
+from chartflow.sources.tables import stored
 from tests.conftest import data_dir
 
 READ_ONLY = [
@@ -60,3 +62,17 @@ def test_loading_days_computes_the_rows_once(spark, tmp_path):
     after = write_chart_days(spark, rows.where("item_pos > 0").mapInArrow(count, rows.schema), f"{db}.chart", days[0], days[-1])
     assert seen.value == 2
     assert [r.snapshot_date.day for r in after.collect()] == [2, 2]  # the first day has no rows any more
+
+
+def test_tracks_of_playlists_are_never_broadcast(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        if name == "similar-pairs":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(similarity, "stored", noted)
+    chart = spark.createDataFrame([(f"p{i}", f"t{i * k % 7}") for i in range(9) for k in range(4)], "playlist_id string, full_track_id string")
+    similarity.similar_playlists(chart, 2)
+    assert plans and all(plan.count("SortMergeJoin") >= 3 for plan in plans)

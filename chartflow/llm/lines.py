@@ -15,8 +15,6 @@ whose SimHashes are near are fetched and compared letter by letter.
 
 from __future__ import annotations
 
-from difflib import SequenceMatcher
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +30,13 @@ BLOCKS = [(1, range(0, 20)), (2, range(12, 80)), (3, range(48, 1 << 62))]
 #: Bits in which the SimHashes of similar lines differ at most: so many, and more in lines of few characters,
 #: where one edit weighs more.
 NEAR_BITS, SHORT_LINE_BITS = 18, 400
+#: Columns in which pairs of adjacent letters are counted, and texts whose counts are compared at once.
+PAIR_BITS, PAIRED_AT_ONCE = 9, 1024
+PAIR_KINDS = 1 << PAIR_BITS
+#: After a difference, texts go on at a piece of so many letters that both have within so many.
+RESUME_LETTERS, RESUME_WITHIN = 8, 64
+#: Letters of texts whose edit distances are computed together.
+LETTERS_AT_ONCE = 100_000
 #: Lines byte by byte as they are compared.
 COMPARED = np.arange(256, dtype=np.uint8)
 COMPARED[ord("A"):ord("Z") + 1] += 32
@@ -281,21 +286,70 @@ def edit_distance(a: str, b: str, most: float = float("inf")) -> int:
     return distance
 
 
-def _word_edits(a: str, b: str) -> int:
-    """Letters to edit if only whole words are replaced, which is quick to find and never below the edit distance."""
-    ours, theirs = a.split(" "), b.split(" ")
-    runs = SequenceMatcher(None, ours, theirs, autojunk=False).get_opcodes()
-    return sum(max(sum(len(w) + 1 for w in ours[i:j]), sum(len(w) + 1 for w in theirs[k:m]))
-               for kind, i, j, k, m in runs if kind != "equal")
+def edit_distances(text: str, others: list[str]) -> list[int]:
+    """``edit_distance`` of ``text`` to each of the others, whose bits stand side by side in the same integers."""
+    widths = np.array([len(x) // 8 + 1 for x in others])  # bytes; at least one bit stays free between two texts
+    starts, size = np.cumsum(widths) - widths, np.array([len(x) for x in others])
+    letters = np.frombuffer("".join(others).encode("utf-32-le"), np.uint32)
+    place = np.arange(len(letters)) + np.repeat(starts * 8 - np.cumsum(size) + size, size)
+
+    def bits(at: np.ndarray) -> int:
+        chosen = np.zeros(int(widths.sum()) * 8, np.uint8)
+        chosen[at] = 1
+        return int.from_bytes(np.packbits(chosen, bitorder="little").tobytes(), "little")
+
+    where = {x: bits(place[letters == ord(x)]) for x in set(text)}
+    full, lowest = bits(place), bits(starts * 8)
+    rises, falls = full, 0
+    for y in text:
+        same = where[y]
+        diagonal = (((same & rises) + rises) ^ rises) | same | falls
+        up, down = (falls | full & ~(diagonal | rises)) << 1 | lowest, (rises & diagonal) << 1
+        rises, falls = (down | ~(diagonal | up)) & full, up & diagonal & full
+    rises, falls = (x.to_bytes(int(widths.sum()), "little") for x in (rises, falls))
+    return [len(text) + int.from_bytes(rises[i:i + n], "little").bit_count() - int.from_bytes(falls[i:i + n], "little").bit_count()
+            for i, n in zip(starts.tolist(), widths.tolist(), strict=True)]
+
+
+def _word_edits(a: str, b: str, most: float = float("inf")) -> int:
+    """Letters to edit if both texts go on at the next few words they share: quick to find, never below the edit distance.
+
+    Once it exceeds ``most``, the search stops.
+    """
+    edits = i = j = 0
+    while edits <= most:
+        step = 16
+        while step:  # past what they share from here
+            if i + step <= len(a) and a[i:i + step] == b[j:j + step]:
+                i, j, step = i + step, j + step, step * 2
+            else:
+                step //= 2
+        for skip in range(0, RESUME_WITHIN, 4):
+            piece = a[i + skip:i + skip + RESUME_LETTERS]
+            if len(piece) == RESUME_LETTERS and (at := b.find(piece, j, j + RESUME_WITHIN)) >= 0:
+                edits += max(skip, at - j)
+                i, j = i + skip, at
+                break
+        else:
+            return edits + max(len(a) - i, len(b) - j)
+    return edits
+
+
+def edits_to(text: str, others: list[str], most: np.ndarray) -> np.ndarray:
+    """Edits from ``text`` to each of the others: enough ones if ``most`` allows them, or else the fewest."""
+    edits = np.array([_word_edits(text, x, m) for x, m in zip(others, most.tolist(), strict=True)], np.int64)
+    left, at_once = np.flatnonzero(edits > most), max(1, LETTERS_AT_ONCE // max(1, len(text)))
+    for at in range(0, len(left), at_once):
+        now = left[at:at + at_once]
+        edits[now] = (edit_distances(text, [others[i] for i in now]) if len(now) > 2
+                      else [edit_distance(text, others[i]) for i in now])
+    return edits
 
 
 def similar(a: str, b: str, least: float) -> bool:
     """Whether at least the share ``least`` of the longer text is left untouched by the edits."""
     most = (1 - least) * max(len(a), len(b))
-    a, b = _differing(a, b)
-    if max(len(a), len(b)) <= most or abs(len(a) - len(b)) > most:
-        return max(len(a), len(b)) <= most
-    return _word_edits(a, b) <= most or edit_distance(a, b, most) <= most
+    return abs(len(a) - len(b)) <= most and bool(edits_to(a, [b], np.array([most]))[0] <= most)
 
 
 def compared_text(line: str) -> str:
@@ -303,36 +357,54 @@ def compared_text(line: str) -> str:
     return b" ".join(line.encode().translate(COMPARED.tobytes()).split()).decode()
 
 
-def _trigrams(text: str) -> set[str]:
-    return {text[i:i + 3] for i in range(len(text) - 2)}
+def letter_pairs(texts: list[str]) -> np.ndarray:
+    """How often each text has each pair of adjacent letters; pairs share ``PAIR_KINDS`` columns by their hash."""
+    size = np.array([len(t) for t in texts])
+    letters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    inner = np.ones(len(letters), bool)
+    inner[np.cumsum(size)[size > 0] - 1] = False
+    first = np.flatnonzero(inner)
+    kind = (letters[first] * np.uint32(0x9E3779B1) + letters[first + 1] * np.uint32(0x85EBCA6B)) >> np.uint32(32 - PAIR_BITS)
+    row, counts = np.repeat(np.arange(len(texts)), size)[first], np.zeros((len(texts), PAIR_KINDS), np.uint8)
+    cells, n = np.unique(row * PAIR_KINDS + kind, return_counts=True)
+    counts.ravel()[cells] = np.minimum(n, 255)
+    return counts
 
 
 def similar_links(texts: list[str], prints: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """Links that connect all similar texts: every text found is asked once for those not found yet."""
-    links, waiting, asking = [], np.arange(len(texts)), []
-    grams: dict[int, set[str]] = {}
-
-    def grams_of(i: int) -> set[str]:
-        if i not in grams:
-            grams[i] = _trigrams(texts[i])
-        return grams[i]
+    """Links that connect all similar texts: every text found is asked once for those not found yet.
 
-    def near(one: int, other: int) -> bool:
-        most = (1 - least) * max(len(texts[one]), len(texts[other]))  # an edit changes three trigrams at most
-        a, b = grams_of(one), grams_of(other)
-        return len(a & b) >= max(len(a), len(b)) - 3 * most and similar(texts[one], texts[other], least)
-
-    bits = NEAR_BITS + np.array([SHORT_LINE_BITS // max(1, len(t)) for t in texts])
+    Two bounds spare most comparisons letter by letter. An edit takes away two pairs
+    of adjacent letters at most, and adds two. And a text that is far from one text
+    of a group is nearly as far from those close to that one.
+    """
+    links, waiting, asking = [], np.arange(len(texts)), []
+    pairs, size = letter_pairs(texts), np.array([len(t) for t in texts])
+    bits = NEAR_BITS + SHORT_LINE_BITS // np.maximum(1, size)
+    reach, far = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)  # edits from the group's first text: enough, and needed
     while len(waiting):
         if not asking:
             asking, waiting = [int(waiting[0])], waiting[1:]
+            reach[asking], far[:] = 0, 0
         one = asking.pop()
-        likely = np.bitwise_count(prints[waiting] ^ prints[one]) <= np.maximum(bits[waiting], bits[one])
-        likely[likely] = [near(one, k) for k in waiting[likely].tolist()]
-        found = waiting[likely].tolist()
-        links += [(one, k) for k in found]
-        asking += found
-        waiting = waiting[~likely]
+        most, apart = (1 - least) * np.maximum(size[waiting], size[one]), np.abs(size[waiting] - size[one])
+        likely = np.flatnonzero((np.bitwise_count(prints[waiting] ^ prints[one]) <= np.maximum(bits[waiting], bits[one]))
+                                & (apart <= most) & (far[waiting] - reach[one] <= most))
+        near = [likely[:0]]
+        for at in range(0, len(likely), PAIRED_AT_ONCE):
+            part = likely[at:at + PAIRED_AT_ONCE]
+            others = pairs[waiting[part]]
+            differing = (np.maximum(others, pairs[one]) - np.minimum(others, pairs[one])).sum(axis=1, dtype=np.int64)
+            near.append(part[differing + apart[part] <= 4 * most[part]])
+        near = np.concatenate(near)
+        asked = waiting[near]
+        edits = edits_to(texts[one], [texts[k] for k in asked.tolist()], most[near])
+        found = edits <= most[near]
+        far[asked] = np.maximum(far[asked], edits - reach[one])
+        reach[asked[found]] = reach[one] + edits[found]
+        links += [(one, k) for k in asked[found].tolist()]
+        asking += asked[found].tolist()
+        waiting = np.delete(waiting, near[found])
     return links
 
 

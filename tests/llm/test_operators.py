@@ -234,6 +234,26 @@ def test_word_edits_never_undercut_the_edit_distance():
         assert lines._word_edits(a, b) >= lines.edit_distance(a, b)
 
 
+def test_edit_distances_side_by_side_equal_single_ones():
+    random = np.random.default_rng(9)
+    for _ in range(200):
+        text, *others = ("".join(random.choice(list("abé 𝒳"), random.integers(0, 40))) for _ in range(6))
+        assert lines.edit_distances(text, others) == [lines.edit_distance(text, x) for x in others]
+
+
+def test_a_line_far_from_a_group_is_not_compared_with_all_its_members(monkeypatch):
+    random, compared = np.random.default_rng(10), []
+    words = [f"w{i:03d}" for i in range(60)]  # made-up lines: 40 with one word of their own, and 5 with the words in another order
+    group = [" ".join([*words[:i], f"own{i}", *words[i + 1:]]) for i in range(40)]
+    others = [" ".join(random.permutation(words)) for _ in range(5)]
+    one, many = lines.edit_distance, getattr(lines, "edit_distances", None)
+    monkeypatch.setattr(lines, "edit_distance", lambda a, b, *most: compared.append(1) or one(a, b, *most))
+    monkeypatch.setattr(lines, "edit_distances", lambda a, them: compared.extend(them) or many(a, them), raising=False)
+    links = lines.similar_links(group + others, np.zeros(45, np.uint64), 0.8)
+    assert {k for link in links for k in link} == set(range(40)) and len(links) == 39
+    assert len(compared) <= 5 + 5 * 4 // 2
+
+
 def test_lines_that_differ_in_numbers_or_signs_stay(spark):
     rows = [(1, "12 34 56 78 90"), (2, "21 43 65 87 09"), (3, "a = b + c * d - e"), (4, "a < b / c | d % e"), (5, "12 34  56 78 90")]
     got = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()

@@ -11,7 +11,6 @@ constant however long the word is.
 from __future__ import annotations
 
 import codecs
-import functools
 import hashlib
 import json
 import re
@@ -23,7 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from chartflow.llm.common import map_batches, texts_of
+from chartflow.llm.common import map_batches, once_per_stage, texts_of
 
 #: Unicode white space is Python's \s without the four separators \x1c to \x1f.
 SPACED = re.compile(r"[\S\x1c-\x1f]+")
@@ -193,9 +192,9 @@ class Decoder:
         return self.characters.decode(b"", final=True) if self.as_text else ""
 
 
-@functools.lru_cache(maxsize=2)
+@once_per_stage
 def load_bpe(tokenizer_json: str) -> Bpe:
-    """One instance per Python worker, which Spark reuses from task to task."""
+    """One instance for all tasks of a stage that run in the same Python worker."""
     return Bpe(tokenizer_json)
 
 

@@ -9,7 +9,6 @@ memory save most of the work.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from collections.abc import Iterator
@@ -17,6 +16,8 @@ from collections.abc import Iterator
 import numpy as np
 from tokenizers import Tokenizer
 
+from chartflow.llm.common import once_per_stage
+
 #: Unicode white space is Python's \s without the four separators \x1c to \x1f.
 CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
@@ -86,7 +87,7 @@ class ChunkEncoder:
         return b"".join(b"".join(self.ids_of(CHUNK.findall(piece))) for piece in pieces(text))
 
 
-@functools.lru_cache(maxsize=2)
+@once_per_stage
 def chunk_encoder(tokenizer_json: str) -> ChunkEncoder:
-    """One encoder per Python worker, which Spark reuses from task to task."""
+    """One encoder for all tasks of a stage that run in the same Python worker."""
     return ChunkEncoder(tokenizer_json)

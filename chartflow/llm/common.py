@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from chartflow.session import scratch_path
@@ -35,10 +38,41 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: What this Python worker has prepared for the tasks of a stage.
+_prepared: dict[tuple, Any] = {}
+
+
+def _stage() -> int | None:
+    task = TaskContext.get()
+    return task.stageId() if task else None
+
+
+def release_memory() -> None:
+    """Let go of what earlier stages have left in this Python worker: Spark reuses workers, and later stages need the room."""
+    stage = _stage()
+    for key in [k for k in _prepared if k[0] != stage]:
+        del _prepared[key]
+    pa.default_memory_pool().release_unused()
+
+
+def once_per_stage(make: Callable[..., Any]) -> Callable[..., Any]:
+    """``make`` with its results kept for a Python worker's other tasks of the same stage."""
+    @functools.wraps(make)
+    def kept(*args: Any) -> Any:
+        key = (_stage(), make.__qualname__, *args)
+        if key not in _prepared:
+            release_memory()
+            _prepared[key] = make(*args)
+        return _prepared[key]
+
+    return kept
+
+
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
     """``df.mapInArrow`` for a function of one batch; ``None`` adds no rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for batch in batches:
             if batch.num_rows and (out := fn(batch)) is not None:
                 yield out

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import os
 import re
@@ -9,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from tokenizers import Tokenizer
 from chartflow.llm import (bpe, lines, mixing, near_duplicates, quality_model, quality_rules, suffix_model, token_counts,
                            token_files, vector_search)
 from chartflow.llm.chunks import ChunkEncoder
+from chartflow.llm.common import map_batches
 from chartflow.llm.jobs import tokenizer_file
 from chartflow.session import scratch_path
 
@@ -294,3 +297,12 @@ def test_contexts_are_scored_alike_in_slices_and_at_once(monkeypatch):
     sliced = suffix_model.context_gains(w1, w2, symbol, learnt, chances, 3.0, at_once=500)
     assert np.array_equal(sliced, whole) and np.any(whole)
     assert len(sizes) > 10 and sum(sizes) == 20_000
+
+
+def test_python_workers_let_go_of_what_earlier_stages_prepared(spark, docs, word_bpe):
+    def encoders(batch):
+        return pa.RecordBatch.from_pydict({"n": [sum(isinstance(x, bpe.Bpe) for x in gc.get_objects())]})
+
+    assert bpe.with_token_ids(docs.repartition(8), word_bpe).count() == len(ROWS)
+    left = map_batches(spark.range(0, 64, 1, 8), encoders, "n long").collect()
+    assert len(left) == 8 and not any(r["n"] for r in left)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import gc
 import io
+import math
 import os
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -195,6 +197,52 @@ def test_context_improves_the_score_of_repeated_text(spark, docs, none):
     assert suffix_model.score_texts(docs).count() == len(ROWS) and suffix_model.score_texts(none).count() == 0
 
 
+def plain_scores(texts: dict[int, str], least_gain: float) -> dict[int, float]:
+    """Every text's score under a suffix tree that is grown in one place."""
+    tokens = {i: [*text.lower().split(), None] for i, text in texts.items()}
+    learnt = [t for i, t in tokens.items() if not suffix_model.is_held_out(i)]
+    words = Counter(chain.from_iterable(learnt))
+    follows = defaultdict(Counter)
+    for text in learnt:
+        for at, word in enumerate(text):
+            for order in (1, 2):
+                if order == 1 or at:
+                    follows[tuple(([None, None, *text])[at + 2 - order:at + 2])][word] += 1
+
+    def chance(context, word):
+        if not context:
+            return (words[word] + 0.5) / (words.total() + 0.5 * (len(words) + 1))
+        given, seen = chance(context[1:], word), follows.get(context, {})
+        if context not in nodes:
+            return given
+        return (seen[word] + len(seen) * given) / (seen.total() + len(seen))
+
+    nodes = set()
+    for context in sorted(follows, key=len):
+        seen, gain = follows[context], 0.0
+        for word, n in seen.items():
+            given, others = chance(context[1:], word), len(seen) - (n == 1)
+            gain += n * math.log(max((n - 1 + others * given) / max(seen.total() - 1 + others, 1), 1e-300) / given)
+        if gain > least_gain and seen.total() > 1:
+            nodes.add(context)
+    return {i: sum(math.log10(chance(tuple(([None, None, *text])[at + 2 - min(2, at + 1):at + 2]), word)) for at, word in enumerate(text))
+            for i, text in tokens.items()}
+
+
+@pytest.mark.parametrize("frequent, common", [(40, 0.01), (65_533, 0.001), (0, 0.5)])
+def test_scores_equal_those_of_a_plain_suffix_tree(spark, monkeypatch, frequent, common):
+    random = np.random.default_rng(3)
+    texts = {i: " ".join(f"w{random.zipf(1.3) % 4000}" for _ in range(random.integers(0, 60))) for i in range(300)}
+    for i in range(0, 300, 5):  # what follows a particular rare word, and a very common one
+        texts[i] += f" Rare{i // 20} leads on to its{i // 20} own end w1 always w1 always"
+    monkeypatch.setattr(suffix_model, "FREQUENT_WORDS", frequent)
+    monkeypatch.setattr(suffix_model, "COMMON_SHARE", common)
+    monkeypatch.setattr(suffix_model, "BRANCH_TOKENS", 2000)
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r.score for r in suffix_model.score_texts(rows).collect()}
+    assert got == pytest.approx(plain_scores(texts, 3.0), abs=1e-6)
+
+
 def test_lines_stay_once(spark, docs, none):
     long = " ".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300))
     rows = [(1, f"{STORY}\nshort line\n{long}"), (2, f"Own words stand here for once\n{STORY.upper()}!\nshort line"),
